@@ -36,20 +36,33 @@ def _ranked(df: DataFrame, order, k: int) -> DataFrame:
 
 # ----------------------------------------------------------- headline figures
 
-def fraud_kpis(m: DataFrame, high_rate_pct: float = 5.0) -> DataFrame:
-    """Counts, fraud rate, amounts and class means; zeros on no rows."""
+def fraud_kpi_aggs() -> list:
+    """The aggregate expressions behind :func:`fraud_kpis`; they also run as a
+    streaming aggregation, whose state keeps them current."""
     fraud, amount = F.col("is_fraud"), F.col("amount")
-    agg = m.agg(
+    return [
         F.count(F.lit(1)).alias("n_txn"),
         F.count_if(fraud).alias("n_fraud"),
         _money_sum(amount).alias("total_amount"),
         _fraud_amount().alias("fraud_amount"),
-        F.coalesce(F.avg(F.when(fraud, amount)).cast("double"), F.lit(0.0)).alias("avg_fraud_amount"),
-        F.coalesce(F.avg(F.when(~fraud, amount)).cast("double"), F.lit(0.0)).alias("avg_legit_amount"))
+        F.avg(F.when(fraud, amount)).alias("_avg_fraud"),
+        F.avg(F.when(~fraud, amount)).alias("_avg_legit"),
+    ]
+
+
+def fraud_kpi_columns(agg: DataFrame, high_rate_pct: float = 5.0) -> DataFrame:
+    """Rates, means with zero defaults and the high-rate flag from the aggregates."""
     rate = percent("n_fraud", "n_txn")
     return agg.select(
         "n_txn", "n_fraud", rate.alias("fraud_rate_pct"), "total_amount", "fraud_amount",
-        "avg_fraud_amount", "avg_legit_amount", (rate > high_rate_pct).alias("is_high"))
+        F.coalesce(F.col("_avg_fraud").cast("double"), F.lit(0.0)).alias("avg_fraud_amount"),
+        F.coalesce(F.col("_avg_legit").cast("double"), F.lit(0.0)).alias("avg_legit_amount"),
+        (rate > high_rate_pct).alias("is_high"))
+
+
+def fraud_kpis(m: DataFrame, high_rate_pct: float = 5.0) -> DataFrame:
+    """Counts, fraud rate, amounts and class means; zeros on no rows."""
+    return fraud_kpi_columns(m.agg(*fraud_kpi_aggs()), high_rate_pct)
 
 
 def selection_counts(m: DataFrame) -> DataFrame:
@@ -203,6 +216,23 @@ def credit_score_histogram(users: DataFrame, bins: int = 40, lo: int = 300,
                       (F.lit(lo) + F.col("bin") * F.lit(width)).cast("double").alias("hi"), "n")
 
 
+def profile_aggs(distinct_months=None) -> list:
+    """Per-client aggregate expressions of :func:`user_risk_profile`.
+
+    ``distinct_months`` replaces the distinct count of months (a stream keeps
+    the set of months instead, since it cannot count distinct values)."""
+    months = distinct_months if distinct_months is not None else \
+        F.count_distinct("month").cast("int")
+    return [
+        F.count(F.lit(1)).alias("n_txn"),
+        F.avg("amount").cast("double").alias("avg_amount"),
+        F.count_if("is_fraud").alias("n_fraud"),
+        _fraud_amount().alias("fraud_amount"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        months.alias("active_months"),
+    ]
+
+
 def user_risk_profile(m: DataFrame, prior_rate: float = 0.03,
                       prior_weight: float = 20.0) -> DataFrame:
     """Per client: activity, mean amount, frequency, frauds and a risk score.
@@ -212,13 +242,7 @@ def user_risk_profile(m: DataFrame, prior_rate: float = 0.03,
     transactions does not outrank ten in twenty: (frauds + w p) / (n + w),
     always within [0, 1].
     """
-    agg = m.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("n_txn"),
-        F.avg("amount").cast("double").alias("avg_amount"),
-        F.count_if("is_fraud").alias("n_fraud"),
-        _fraud_amount().alias("fraud_amount"),
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.count_distinct("month").cast("int").alias("active_months"))
+    agg = m.groupBy("client_id").agg(*profile_aggs())
     return profile_columns(agg, prior_rate, prior_weight)
 
 

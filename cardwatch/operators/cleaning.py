@@ -39,7 +39,7 @@ LABEL_OUTCOMES = ["invalid_id", "invalid_label", DUPLICATE, KEPT]
 MCC_OUTCOMES = [KEPT]
 
 
-def _first_failure(rules) -> F.Column:
+def first_failure(rules) -> F.Column:
     """The name of the first rule in ``rules`` (name, failed) that fails, or null."""
     expr = None
     for name, failed in rules:
@@ -49,7 +49,7 @@ def _first_failure(rules) -> F.Column:
 
 def _judge(rejects, keys, order, df: DataFrame) -> DataFrame:
     """Add ``outcome``: the first failed rule, else kept / duplicate by key."""
-    df = df.withColumn("_reject", _first_failure(rejects))
+    df = df.withColumn("_reject", first_failure(rejects))
     valid = df.where(F.col("_reject").isNull()).select(*keys, *order)
     marked = mark_first(valid, keys, order, flag="_first").select(*order, "_first")
     out = df.join(marked, on=order, how="left")
@@ -60,7 +60,7 @@ def _judge(rejects, keys, order, df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- transactions
 
-def _transaction_rules(raw: DataFrame):
+def transaction_rules(raw: DataFrame):
     data_cols = [c for c in raw.columns if c != "row_seq"]
     empty = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in data_cols])
     missing_key = F.col("id").isNull() | F.col("client_id").isNull() | F.col("card_id").isNull()
@@ -75,10 +75,10 @@ def _transaction_rules(raw: DataFrame):
 
 def transaction_outcomes(raw: DataFrame) -> DataFrame:
     """Every raw transaction with its ``outcome`` (see ``TRANSACTION_OUTCOMES``)."""
-    return _judge(_transaction_rules(raw), ["id"], ["row_seq"], raw)
+    return _judge(transaction_rules(raw), ["id"], ["row_seq"], raw)
 
 
-def _typed_transactions(df: DataFrame) -> DataFrame:
+def typed_transactions(df: DataFrame) -> DataFrame:
     extra = [c for c in df.columns if c not in names(CLEAN_TRANSACTION_COLUMNS)]
     cols = []
     for name, kind in CLEAN_TRANSACTION_COLUMNS:
@@ -99,10 +99,10 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     Money becomes ``decimal(18,2)``, the date a timestamp without time zone and
     a missing ``errors`` the text ``None``; text is never trimmed or re-cased.
     """
-    rules = _transaction_rules(raw)
+    rules = transaction_rules(raw)
     valid = raw.where(~F.coalesce(reduce(lambda a, b: a | b, [f for _, f in rules]),
                                   F.lit(False)))
-    return _typed_transactions(first_rows(valid, ["id"], ["row_seq"]))
+    return typed_transactions(first_rows(valid, ["id"], ["row_seq"]))
 
 
 # ---------------------------------------------------------------------- cards
@@ -116,7 +116,7 @@ def card_outcomes(raw: DataFrame) -> DataFrame:
     return _judge(_card_rules(), ["id"], ["row_seq"], raw)
 
 
-def _typed_cards(df: DataFrame) -> DataFrame:
+def typed_cards(df: DataFrame) -> DataFrame:
     parsed = {
         "credit_limit": parse_money("credit_limit"),
         "expires": parse_month_year("expires"),
@@ -134,7 +134,7 @@ def clean_cards(raw: DataFrame) -> DataFrame:
     the two yes/no flags parsed (``has_chip`` upper-cased without trimming,
     ``card_on_dark_web`` trimmed with its case kept)."""
     valid = raw.where(F.col("id").isNotNull() & F.col("client_id").isNotNull())
-    return _typed_cards(first_rows(valid, ["id"], ["row_seq"]))
+    return typed_cards(first_rows(valid, ["id"], ["row_seq"]))
 
 
 # ---------------------------------------------------------------------- users
@@ -155,7 +155,7 @@ def user_outcomes(raw: DataFrame) -> DataFrame:
     return _judge(_user_rules(), ["id"], ["row_seq"], raw)
 
 
-def _typed_users(df: DataFrame) -> DataFrame:
+def typed_users(df: DataFrame) -> DataFrame:
     money = ("per_capita_income", "yearly_income", "total_debt")
     extra = [c for c in df.columns if c not in names(CLEAN_USER_COLUMNS)]
     cols = [(parse_money(n) if n in money else F.col(n)).cast(k).alias(n)
@@ -168,19 +168,20 @@ def clean_users(raw: DataFrame) -> DataFrame:
     present coordinates; the first row per id (a null id is one key value)."""
     failed = reduce(lambda a, b: a | b, [f for _, f in _user_rules()])
     valid = raw.where(~F.coalesce(failed, F.lit(False)))
-    return _typed_users(first_rows(valid, ["id"], ["row_seq"]))
+    return typed_users(first_rows(valid, ["id"], ["row_seq"]))
 
 
 # --------------------------------------------------------------------- labels
 
-def parsed_labels(label_files: DataFrame) -> DataFrame:
+def parsed_labels(label_files: DataFrame, carry=()) -> DataFrame:
     """Label entries with ``transaction_id`` and ``is_fraud`` converted (either
-    may be null), in document order: ``file_id, position``."""
-    entries = read_label_entries(label_files, keep_values=True)
+    may be null), in document order: ``file_id, position``; ``carry`` columns of
+    the files pass through."""
+    entries = read_label_entries(label_files, keep_values=True, carry=carry)
     return entries.select(
         "file_id", "position",
         parse_id_text("raw_id").alias("transaction_id"),
-        parse_label_value("label_value").alias("is_fraud"))
+        parse_label_value("label_value").alias("is_fraud"), *carry)
 
 
 def label_outcomes(label_files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from cardwatch.config import work_folder
 from cardwatch.operators import analytics, cleaning, evaluation, filters, quality, risk
 from cardwatch.operators import model as fraud_model
 from cardwatch.plans import inputs, jobs
+from cardwatch.plans.dashboard import dashboard_refresh as _dashboard_refresh
 from cardwatch.schemas import RAW_TABLES
 from cardwatch.sources import read_label_entries, read_tables
 
@@ -299,6 +300,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _pairs(spark, data_dir))
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Every dashboard panel for one filter setting, in long form."""
+    return _dashboard_refresh(spark, data_dir, **params)
+
+
 # -------------------------------------------------------------------- alerts
 
 def fraud_alerts(spark: SparkSession, data_dir: str, model_id: int = 102,

@@ -41,23 +41,37 @@ def _object_map(json_text):
     return F.try_variant_get(F.try_parse_json(json_text), "$", "map<string,variant>")
 
 
-def read_label_entries(label_files: DataFrame, keep_values: bool = False) -> DataFrame:
+def _id_text(v):
+    """An id field's value as text: a string unchanged, anything else as JSON."""
+    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+            .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+            .otherwise(F.to_json(v)))
+
+
+def read_label_entries(label_files: DataFrame, keep_values: bool = False,
+                       carry=()) -> DataFrame:
     """One row per parsed entry of every document in ``label_files``.
 
     Input columns: ``file_id`` and ``body`` (the JSON text). Output columns:
     ``file_id, position, layout, raw_id, raw_label``; ``position`` is 1-based
     within the document and ``raw_label`` is the label as compact JSON text.
-    With ``keep_values`` the label is also kept as a variant column ``label_value``.
+    With ``keep_values`` the label is also kept as a variant column ``label_value``;
+    columns named in ``carry`` (such as an arrival time) are passed through.
+
+    Each document is parsed a fixed number of times, never once per entry: an
+    object's keys (distinct, in document order) and its values (a variant map,
+    ordered by key) are aligned by sorting the keys with their positions, so no
+    per-key lookup is needed.
     """
     apply_session_defaults(label_files.sparkSession)
-    docs = label_files.select("file_id", "body")
+    carry = list(carry)
+    docs = label_files.select("file_id", "body", *carry)
     root = F.try_parse_json("body")
     kind = F.schema_of_variant(root)
     raw_values = F.map_values(F.from_json("body", "map<string,string>"))
-    first_text = F.try_element_at(raw_values, F.lit(1))
+    docs = docs.withColumn("_first", F.try_element_at(raw_values, F.lit(1)))
     first_is_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(first_text)).startswith("OBJECT"),
-        F.lit(False))
+        F.schema_of_variant(F.try_parse_json("_first")).startswith("OBJECT"), F.lit(False))
     layout = (F.when(kind.startswith("ARRAY"), "records")
               .when(kind.startswith("OBJECT") & first_is_object, "wrapped")
               .when(kind.startswith("OBJECT"), "flat")
@@ -67,41 +81,45 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False) -> Dat
     docs = docs.withColumn("layout", layout)
 
     # Objects: the ids are the keys of the chosen object, in document order.
-    obj_text = F.when(F.col("layout") == "wrapped", first_text).otherwise(F.col("body"))
-    obj_keys = F.array_distinct(F.json_object_keys(obj_text))
-    obj_values = _object_map(obj_text)
-    object_entries = F.transform(
-        obj_keys,
-        lambda k, i: F.struct(
-            (i + 1).alias("position"), k.alias("raw_id"),
-            obj_values[k].alias("label_value")))
+    obj_text = (F.when(F.col("layout") == "wrapped", F.col("_first"))
+                .when(F.col("layout") == "flat", F.col("body")))
+    docs = (docs.withColumn("_obj", obj_text)
+            .withColumn("_keys", F.array_distinct(F.json_object_keys("_obj")))
+            .withColumn("_vals", F.map_values(_object_map("_obj"))))
+    by_key = F.array_sort(F.transform(
+        "_keys", lambda k, i: F.struct(k.alias("raw_id"), (i + 1).alias("position"))))
+    object_entries = F.zip_with(
+        by_key, "_vals",
+        lambda p, v: F.struct(p["position"].alias("position"), p["raw_id"].alias("raw_id"),
+                              v.alias("label_value")))
 
     # Arrays of records: fields are chosen once per document, in first-seen order.
-    records = F.from_json("body", "array<string>")
+    docs = docs.withColumn("_records", F.from_json("body", "array<string>"))
     fields = F.array_distinct(F.flatten(F.transform(
-        records, lambda r: F.coalesce(F.json_object_keys(r), F.array().cast("array<string>")))))
+        "_records",
+        lambda r: F.coalesce(F.json_object_keys(r), F.array().cast("array<string>")))))
+    docs = docs.withColumn("_fields", fields)
     id_field = F.coalesce(
-        F.try_element_at(F.filter(fields, lambda f: F.lower(f).contains("id")), F.lit(1)),
-        F.try_element_at(fields, F.lit(1)))
+        F.try_element_at(F.filter("_fields", lambda f: F.lower(f).contains("id")), F.lit(1)),
+        F.try_element_at("_fields", F.lit(1)))
     label_field = F.coalesce(
-        F.try_element_at(F.filter(fields, lambda f: F.lower(f).contains("fraud")), F.lit(1)),
-        F.try_element_at(fields, F.lit(2)))
+        F.try_element_at(F.filter("_fields", lambda f: F.lower(f).contains("fraud")), F.lit(1)),
+        F.try_element_at("_fields", F.lit(2)))
     docs = docs.withColumn("_id_field", id_field).withColumn("_label_field", label_field)
 
     def record_entry(r, i):
-        as_text = F.from_json(r, "map<string,string>")
-        as_value = _object_map(r)
+        values = _object_map(r)
         return F.struct(
             (i + 1).alias("position"),
-            as_text[F.col("_id_field")].alias("raw_id"),
-            as_value[F.col("_label_field")].alias("label_value"))
+            _id_text(F.try_element_at(values, F.col("_id_field"))).alias("raw_id"),
+            F.try_element_at(values, F.col("_label_field")).alias("label_value"))
 
-    record_entries = F.transform(records, record_entry)
+    record_entries = F.transform("_records", record_entry)
     entries = F.when(F.col("layout") == "records", record_entries).otherwise(object_entries)
-    flat = (docs.select("file_id", "layout", F.inline(entries))
+    flat = (docs.select("file_id", *carry, "layout", F.inline(entries))
             .withColumn("raw_label", _variant_text(F.col("label_value"))))
     cols = ["file_id", F.col("position").cast("int").alias("position"), "layout",
             "raw_id", "raw_label"]
     if keep_values:
         cols.append("label_value")
-    return flat.select(*cols)
+    return flat.select(*cols, *carry)
