@@ -1,15 +1,14 @@
 """Keep the first row per key, where "first" is the lowest value of an order
 column set that identifies a row (a file position such as ``row_seq``).
 
-Both operators are built from a hash aggregate with map-side combining, never
-from a window partitioned by the key: a key that holds a third of all rows is
-reduced to one row per map task before the shuffle, so no task receives the
-whole group.
+Both reduce a key to one row per map task before the shuffle (a partial
+top-1 per key, or a hash aggregate with map-side combining), so a key that
+holds a third of all rows never arrives whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def _as_list(cols) -> list[str]:
@@ -20,15 +19,16 @@ def first_rows(df: DataFrame, keys, order) -> DataFrame:
     """One row per distinct ``keys`` value: the one with the lowest ``order``.
 
     ``order`` columns must identify a row, so "first" is never a tie. A null key
-    is one key value, like any other. The result is hash-partitioned by ``keys``,
-    which a later join on the same keys reuses without a new shuffle.
+    is one key value, like any other. Written as ``row_number() == 1`` so that
+    Catalyst prunes the columns nobody reads before the shuffle, and inserts a
+    partial per-key top-1 (``WindowGroupLimit``) on the map side: a hot key
+    reaches the shuffle as one row per map task. The result is partitioned by
+    ``keys``, which a later join on them reuses.
     """
     keys, order = _as_list(keys), _as_list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest]) \
-        .select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
+    return (df.withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def mark_first(df: DataFrame, keys, order, flag: str = "is_first") -> DataFrame:

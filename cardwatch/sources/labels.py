@@ -32,6 +32,10 @@ LABEL_ENTRY_COLUMNS = [
 ]
 
 
+#: A JSON object whose first key's value starts with "{" (an object).
+_FIRST_VALUE_IS_OBJECT = r'^\s*\{\s*"(?:[^"\\]|\\.)*"\s*:\s*\{'
+
+
 def _variant_text(v):
     """Compact JSON text of a variant value; null for JSON null or absence."""
     return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
@@ -63,38 +67,50 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
     ordered by key) are aligned by sorting the keys with their positions, so no
     per-key lookup is needed.
     """
-    apply_session_defaults(label_files.sparkSession)
+    spark = label_files.sparkSession
+    apply_session_defaults(spark)
     carry = list(carry)
     docs = label_files.select("file_id", "body", *carry)
-    root = F.try_parse_json("body")
-    kind = F.schema_of_variant(root)
-    raw_values = F.map_values(F.from_json("body", "map<string,string>"))
-    docs = docs.withColumn("_first", F.try_element_at(raw_values, F.lit(1)))
-    first_is_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json("_first")).startswith("OBJECT"), F.lit(False))
-    layout = (F.when(kind.startswith("ARRAY"), "records")
-              .when(kind.startswith("OBJECT") & first_is_object, "wrapped")
-              .when(kind.startswith("OBJECT"), "flat")
-              .otherwise(F.raise_error(F.concat(
-                  F.lit("label document "), F.col("file_id").cast("string"),
-                  F.lit(" is neither a JSON object nor an array")))))
+    # Parsing is CPU work per document: spread few, large partitions over all cores.
+    cores = spark.sparkContext.defaultParallelism
+    if not docs.isStreaming and docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores, "file_id")
+    # The root kind is the first character; an object's first value is an object
+    # when its first key is followed by "{". Neither needs a parse of the body.
+    first_char = F.regexp_extract("body", r"^\s*(.)", 1)
+    wrapped = F.col("body").rlike(_FIRST_VALUE_IS_OBJECT)
+    not_json = F.raise_error(F.concat(
+        F.lit("label document "), F.col("file_id").cast("string"),
+        F.lit(" is neither a JSON object nor an array")))
+    layout = (F.when(first_char == "[", "records")
+              .when((first_char == "{") & wrapped, "wrapped")
+              .when(first_char == "{", "flat")
+              .otherwise(not_json))
     docs = docs.withColumn("layout", layout)
+    raw_values = F.map_values(F.from_json("body", "map<string,string>"))
+    docs = docs.withColumn("_first", F.when(F.col("layout") == "wrapped",
+                                            F.try_element_at(raw_values, F.lit(1))))
 
     # Objects: the ids are the keys of the chosen object, in document order.
     obj_text = (F.when(F.col("layout") == "wrapped", F.col("_first"))
                 .when(F.col("layout") == "flat", F.col("body")))
     docs = (docs.withColumn("_obj", obj_text)
             .withColumn("_keys", F.array_distinct(F.json_object_keys("_obj")))
+            .withColumn("_keys", F.when(F.col("_obj").isNull() | F.col("_keys").isNotNull(),
+                                        F.col("_keys")).otherwise(not_json))
             .withColumn("_vals", F.map_values(_object_map("_obj"))))
     by_key = F.array_sort(F.transform(
         "_keys", lambda k, i: F.struct(k.alias("raw_id"), (i + 1).alias("position"))))
     object_entries = F.zip_with(
         by_key, "_vals",
-        lambda p, v: F.struct(p["position"].alias("position"), p["raw_id"].alias("raw_id"),
+        lambda p, v: F.struct(p["position"].alias("position"),
+                              p["raw_id"].alias("raw_id"),
                               v.alias("label_value")))
 
     # Arrays of records: fields are chosen once per document, in first-seen order.
-    docs = docs.withColumn("_records", F.from_json("body", "array<string>"))
+    records = F.from_json("body", "array<string>")
+    docs = docs.withColumn("_records", F.when(F.col("layout") == "records",
+                                              F.coalesce(records, not_json.cast("array<string>"))))
     fields = F.array_distinct(F.flatten(F.transform(
         "_records",
         lambda r: F.coalesce(F.json_object_keys(r), F.array().cast("array<string>")))))
@@ -107,14 +123,16 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
         F.try_element_at("_fields", F.lit(2)))
     docs = docs.withColumn("_id_field", id_field).withColumn("_label_field", label_field)
 
-    def record_entry(r, i):
-        values = _object_map(r)
+    # each record is parsed once into a map, then its two fields are read
+    docs = docs.withColumn("_record_maps", F.transform("_records", _object_map))
+
+    def record_entry(values, i):
         return F.struct(
             (i + 1).alias("position"),
             _id_text(F.try_element_at(values, F.col("_id_field"))).alias("raw_id"),
             F.try_element_at(values, F.col("_label_field")).alias("label_value"))
 
-    record_entries = F.transform("_records", record_entry)
+    record_entries = F.transform("_record_maps", record_entry)
     entries = F.when(F.col("layout") == "records", record_entries).otherwise(object_entries)
     flat = (docs.select("file_id", *carry, "layout", F.inline(entries))
             .withColumn("raw_label", _variant_text(F.col("label_value"))))
