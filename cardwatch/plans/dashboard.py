@@ -1,15 +1,18 @@
 """Every dashboard panel for one filter setting, as one plan.
 
-The panels share master: one union of their aggregates is one query, so the
-master's scans and shuffles are planned once and reused by every branch
-(exchange reuse) instead of being recomputed per panel. The result is in long
-form - ``panel, key, metric, value`` - which any chart layer can pivot.
+The panels share the filtered master. Each panel reads other columns, so the
+branches of one union would not share their scans; instead the filtered master
+is projected to the columns the panels read and persisted (memory, spilling to
+disk; lost blocks are rebuilt from lineage), and every panel aggregates that.
+The result is in long form - ``panel, key, metric, value`` - which any chart
+layer can pivot.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.operators import analytics, evaluation, filters
@@ -58,6 +61,11 @@ def dashboard_panels(m: DataFrame, cards: DataFrame, users: DataFrame, pairs: Da
     return reduce(lambda a, b: a.unionByName(b), panels)
 
 
+#: Master columns the panels read.
+PANEL_COLUMNS = ["id", "date", "client_id", "amount", "use_chip", "merchant_state", "month",
+                 "is_fraud", "mcc_desc", "mcc_group", "card_type"]
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, start=None, end=None,
                       card_type=filters.ALL, mcc_group=filters.ALL, min_amount=0,
                       threshold: float = 0.5) -> DataFrame:
@@ -65,6 +73,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, start=None, end=None,
     scores of the filtered transactions."""
     m = filters.apply_filters(inputs.master(spark, data_dir), start, end, card_type,
                               mcc_group, min_amount)
+    m = m.select(*PANEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    cards = inputs.cards(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    users = inputs.users(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = evaluation.scored_pairs(inputs.raw(spark, data_dir, "fraud_scores"), m)
-    return dashboard_panels(m, inputs.cards(spark, data_dir), inputs.users(spark, data_dir),
-                            pairs, threshold)
+    return dashboard_panels(m, cards, users, pairs, threshold)

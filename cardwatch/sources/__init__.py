@@ -3,6 +3,8 @@
 from cardwatch.sources.tables import read_table, table_exists, read_tables
 from cardwatch.sources.labels import read_label_entries, LABEL_ENTRY_COLUMNS
 from cardwatch.sources.formats import write_table, load_table, FORMATS
+from cardwatch.sources.raw_files import read_csv_raw, read_json_pairs, load_mcc, NULL_TOKENS
 
 __all__ = ["read_table", "table_exists", "read_tables", "read_label_entries",
-           "LABEL_ENTRY_COLUMNS", "write_table", "load_table", "FORMATS"]
+           "LABEL_ENTRY_COLUMNS", "write_table", "load_table", "FORMATS", "read_csv_raw",
+           "read_json_pairs", "load_mcc", "NULL_TOKENS"]
