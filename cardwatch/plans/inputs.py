@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import cleaning
 from cardwatch.operators.master import build_master
+from cardwatch.schemas import RAW_TRANSACTION_COLUMNS
 from cardwatch.sources import read_table
 
 
+#: Raw tables read with a declared schema rather than the file's own.
+DECLARED = {"transactions_raw": RAW_TRANSACTION_COLUMNS}
+
+
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, columns=DECLARED.get(name))
 
 
 def transactions(spark, data_dir) -> DataFrame:

@@ -51,6 +51,14 @@ CLEAN_TABLES = {
     "mcc": MCC_CATALOG_COLUMNS,
 }
 
+#: Declared types of raw transactions: money and dates stay text for the cleaner.
+RAW_TRANSACTION_COLUMNS = [
+    ("row_seq", "bigint"), ("id", "bigint"), ("date", "string"), ("client_id", "bigint"),
+    ("card_id", "bigint"), ("amount", "string"), ("use_chip", "string"),
+    ("merchant_id", "bigint"), ("merchant_name", "string"), ("merchant_city", "string"),
+    ("merchant_state", "string"), ("zip", "string"), ("mcc", "string"), ("errors", "string"),
+]
+
 #: Raw tables the jobs read, by file name in a data folder.
 RAW_TABLES = ["transactions_raw", "cards_raw", "users_raw", "fraud_label_files",
               "fraud_scores", "mcc_codes", "fraud_models"]

@@ -6,6 +6,8 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.schemas import ddl
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -19,13 +21,17 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str,
-               required: bool = True) -> DataFrame | None:
-    """Scan one raw table. An absent optional table gives None and a warning."""
+def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = True,
+               columns=None) -> DataFrame | None:
+    """Scan one raw table. An absent optional table gives None and a warning.
+    With ``columns`` ((name, type) pairs) the scan uses that declared schema."""
     if not required and not table_exists(spark, data_dir, name):
         warnings.warn(f"table {name} not found in {data_dir}; skipped", stacklevel=2)
         return None
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if columns is not None:
+        reader = reader.schema(ddl(columns))
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names, required: bool = True):
