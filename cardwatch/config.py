@@ -31,6 +31,54 @@ def apply_session_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size in bytes of the files under ``paths`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return int(total)
+
+
+def scale_settings(total_bytes: int, target_partition_bytes: int = 256 << 20,
+                   executor_cores: int | None = None) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``total_bytes``.
+
+    Scan splits and post-shuffle partitions aim at ``target_partition_bytes``
+    (so a task's data fits executor memory and spills little); the initial
+    shuffle partition count leaves adaptive execution room to coalesce small
+    partitions and to split skewed ones (a key may hold a third of the rows).
+    """
+    partitions = max(200, -(-total_bytes // target_partition_bytes))
+    if executor_cores:
+        partitions = max(partitions, 3 * executor_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions * 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
+def tune_for_input(spark: SparkSession, data_dir: str, names=None) -> dict[str, str]:
+    """Apply :func:`scale_settings` for the raw tables in ``data_dir``."""
+    from cardwatch.schemas import RAW_TABLES
+    paths = [f"{data_dir.rstrip('/')}/{n}.parquet" for n in (names or RAW_TABLES)]
+    settings = scale_settings(input_bytes(spark, paths),
+                              executor_cores=spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    apply_session_defaults(spark)
+    return settings
+
+
 def local_session(app_name: str = "cardwatch", cores: int | str = "*",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""

@@ -99,9 +99,10 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     Money becomes ``decimal(18,2)``, the date a timestamp without time zone and
     a missing ``errors`` the text ``None``; text is never trimmed or re-cased.
     """
-    rules = transaction_rules(raw)
-    valid = raw.where(~F.coalesce(reduce(lambda a, b: a | b, [f for _, f in rules]),
-                                  F.lit(False)))
+    # An empty row has a null id, so the key rule already rejects it; leaving the
+    # every-column emptiness test out lets the scan read only the columns used.
+    rules = [f for name, f in transaction_rules(raw) if name != "empty_row"]
+    valid = raw.where(~F.coalesce(reduce(lambda a, b: a | b, rules), F.lit(False)))
     return typed_transactions(first_rows(valid, ["id"], ["row_seq"]))
 
 

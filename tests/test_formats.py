@@ -29,3 +29,11 @@ def test_round_trip(spark, scratch, fmt):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     write_table(df.limit(2), path, fmt)
     assert load_table(spark, path, COLUMNS, fmt).count() == 2
+
+
+def test_scale_settings_grow_with_input():
+    from cardwatch.config import scale_settings
+    small = scale_settings(10 << 20)
+    huge = scale_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(huge["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
