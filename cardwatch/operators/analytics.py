@@ -170,6 +170,32 @@ def state_fraud(m: DataFrame) -> DataFrame:
                                            _money_sum("amount").alias("fraud_amount")))
 
 
+def merchant_fraud(m: DataFrame, prior_rate: float = 0.03, prior_weight: float = 50.0) -> DataFrame:
+    """Per merchant: transactions, frauds, fraud amount, raw fraud rate and a
+    rate shrunk toward ``prior_rate`` with the weight of ``prior_weight``
+    transactions, so a merchant with one fraud in two payments does not rank
+    above one with fifty in a thousand. A busy merchant is combined on the map
+    side before the shuffle."""
+    agg = (m.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_txn"), F.count_if("is_fraud").alias("n_fraud"),
+        _fraud_amount().alias("fraud_amount")))
+    shrunk = ((F.col("n_fraud") + F.lit(prior_weight * prior_rate))
+              / (F.col("n_txn") + F.lit(prior_weight)))
+    return agg.select("merchant_id", "n_txn", "n_fraud", "fraud_amount",
+                      percent("n_fraud", "n_txn").alias("fraud_rate_pct"),
+                      (F.lit(100.0) * shrunk).alias("smoothed_rate_pct"))
+
+
+def error_fraud_rate(m: DataFrame) -> DataFrame:
+    """Per reason in the comma-separated ``errors`` text (``None`` for no error):
+    transactions, frauds and fraud rate. A transaction with two reasons counts
+    under each."""
+    reasons = m.select(F.explode(F.split("errors", ",")).alias("error"), "is_fraud")
+    agg = reasons.groupBy("error").agg(F.count(F.lit(1)).alias("n_txn"),
+                                       F.count_if("is_fraud").alias("n_fraud"))
+    return agg.withColumn("fraud_rate_pct", percent("n_fraud", "n_txn"))
+
+
 # ---------------------------------------------------------------------- users
 
 def user_fraud(m: DataFrame) -> DataFrame:

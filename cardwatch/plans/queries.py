@@ -203,6 +203,14 @@ def top_categories_by_amount(spark: SparkSession, data_dir: str, k: int = 15,
     return analytics.top_categories_by_amount(inputs.master(spark, data_dir), k, within)
 
 
+def merchant_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.merchant_fraud(inputs.master(spark, data_dir))
+
+
+def error_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.error_fraud_rate(inputs.master(spark, data_dir))
+
+
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.label_coverage(inputs.master(spark, data_dir))
 
