@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -124,6 +125,29 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/cardwatch/{name}/{uuid.uuid4().hex}"
 
 
+def new_run_folder(base: str) -> str:
+    """A folder name below ``base`` for one run of a writing job.
+
+    Jobs never replace or delete what is already there: each run writes a new
+    folder, named by its start time so the newest run sorts last and supersedes
+    the earlier ones (see :func:`latest_run`).
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The newest run folder below ``base``, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith("run-"))
+    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can inspect a local path."""
     if path.startswith("file:"):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardwatch.config import work_folder
+from cardwatch.config import new_run_folder, work_folder
 from cardwatch.operators import analytics, cleaning, evaluation, filters, quality, risk
 from cardwatch.operators import model as fraud_model
 from cardwatch.plans import inputs, jobs
@@ -356,7 +356,7 @@ def train_fraud_model(spark: SparkSession, data_dir: str, model_dir: str | None
     train = feats.where(~fraud_model.is_test_row())
     test = feats.where(fraud_model.is_test_row())
     model = fraud_model.train_fraud_model(train)
-    model.write().overwrite().save(model_dir or work_folder(spark, "fraud_model"))
+    model.write().save(new_run_folder(model_dir or work_folder(spark, "fraud_model")))
     scored = fraud_model.score(model, test)
     return scored.select(F.col("id").alias("transaction_id"), "fraud_score", "is_fraud")
 
@@ -369,7 +369,7 @@ def score_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = fraud_model.train_fraud_model(labelled.where(~fraud_model.is_test_row()))
     version = fraud_model.model_version()
     out_dir = out_dir or work_folder(spark, "predictions")
-    model.write().overwrite().save(f"{out_dir}/models/{version}")
+    model.write().save(new_run_folder(f"{out_dir}/models/{version}"))
     preds = fraud_model.score(model, feats).select(
         F.col("id").alias("transaction_id"), F.lit(version).alias("model_version"),
         "fraud_score", (F.col("fraud_score") >= 0.5).alias("predicted_fraud"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.operators.risk import severity
+from cardwatch.streaming.state import write_batch_once
 from cardwatch.streaming.transactions import latest_rows
 
 
@@ -42,7 +43,7 @@ def run_alert_stream(spark: SparkSession, landing_dir: str, master_static: DataF
             "transaction_id", F.lit(model_id).cast("bigint").alias("model_id"), "fraud_score",
             "client_id", "amount", F.lit("open").alias("status"),
             severity(F.col("fraud_score")).alias("severity"))
-        rows.write.mode("overwrite").parquet(f"{alert_dir}/batch_id={batch_id}")
+        write_batch_once(rows, f"{alert_dir}/batch_id={batch_id}")
 
     query = (updates.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -27,7 +27,9 @@ def test_round_trip(spark, scratch, fmt):
     path = write_table(df, f"{scratch}/t_{fmt.replace('.', '_')}", fmt)
     back = load_table(spark, path, COLUMNS, fmt)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    write_table(df.limit(2), path, fmt)
+    with pytest.raises(Exception):
+        write_table(df.limit(2), path, fmt)
+    write_table(df.limit(2), path, fmt, mode="overwrite")
     assert load_table(spark, path, COLUMNS, fmt).count() == 2
 
 
