@@ -6,7 +6,7 @@ Each source has two views of the same rules:
   it fails, or ``kept`` - for audits and quarantine tables;
 * ``clean_*(raw)`` gives the kept rows with parsed, typed columns.
 
-Rows are judged in file order (``row_seq``): among valid rows with the same
+Rows are assessed in file order (``row_seq``): among valid rows with the same
 key, the lowest ``row_seq`` is kept and the others are ``duplicate``.
 """
 
@@ -47,7 +47,7 @@ def first_failure(rules) -> F.Column:
     return expr
 
 
-def _judge(rejects, keys, order, df: DataFrame) -> DataFrame:
+def _assess(rejects, keys, order, df: DataFrame) -> DataFrame:
     """Add ``outcome``: the first failed rule, else kept / duplicate by key."""
     df = df.withColumn("_reject", first_failure(rejects))
     valid = df.where(F.col("_reject").isNull()).select(*keys, *order)
@@ -75,7 +75,7 @@ def transaction_rules(raw: DataFrame):
 
 def transaction_outcomes(raw: DataFrame) -> DataFrame:
     """Every raw transaction with its ``outcome`` (see ``TRANSACTION_OUTCOMES``)."""
-    return _judge(transaction_rules(raw), ["id"], ["row_seq"], raw)
+    return _assess(transaction_rules(raw), ["id"], ["row_seq"], raw)
 
 
 def typed_transactions(df: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def _card_rules():
 
 def card_outcomes(raw: DataFrame) -> DataFrame:
     """Every raw card row with its ``outcome`` (see ``CARD_OUTCOMES``)."""
-    return _judge(_card_rules(), ["id"], ["row_seq"], raw)
+    return _assess(_card_rules(), ["id"], ["row_seq"], raw)
 
 
 def typed_cards(df: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def _user_rules():
 
 def user_outcomes(raw: DataFrame) -> DataFrame:
     """Every raw user row with its ``outcome`` (see ``USER_OUTCOMES``)."""
-    return _judge(_user_rules(), ["id"], ["row_seq"], raw)
+    return _assess(_user_rules(), ["id"], ["row_seq"], raw)
 
 
 def typed_users(df: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def label_outcomes(label_files: DataFrame) -> DataFrame:
     """Every parsed label entry with its ``outcome`` (see ``LABEL_OUTCOMES``)."""
     rules = [("invalid_id", F.col("transaction_id").isNull()),
              ("invalid_label", F.col("is_fraud").isNull())]
-    return _judge(rules, ["transaction_id"], ["file_id", "position"],
+    return _assess(rules, ["transaction_id"], ["file_id", "position"],
                   parsed_labels(label_files))
 
 

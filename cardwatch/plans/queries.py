@@ -56,19 +56,19 @@ def label_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged = cleaning.transaction_outcomes(inputs.raw(spark, data_dir, "transactions_raw"))
-    return quality.outcome_audit(judged.select("outcome"), with_read=True)
+    assessed = cleaning.transaction_outcomes(inputs.raw(spark, data_dir, "transactions_raw"))
+    return quality.outcome_audit(assessed.select("outcome"), with_read=True)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw transaction, card and user row that cleaning rejects, with the
     first rule it fails."""
     parts = []
-    for table, source, judge in (("transactions", "transactions_raw", cleaning.transaction_outcomes),
+    for table, source, assess in (("transactions", "transactions_raw", cleaning.transaction_outcomes),
                                  ("cards", "cards_raw", cleaning.card_outcomes),
                                  ("users", "users_raw", cleaning.user_outcomes)):
-        judged = judge(inputs.raw(spark, data_dir, source))
-        parts.append(judged.where(F.col("outcome") != cleaning.KEPT).select(
+        assessed = assess(inputs.raw(spark, data_dir, source))
+        parts.append(assessed.where(F.col("outcome") != cleaning.KEPT).select(
             F.lit(table).alias("table"), "row_seq", F.col("outcome").alias("reason")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

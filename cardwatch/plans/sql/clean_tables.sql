@@ -8,7 +8,7 @@ txn_parsed AS (
     CASE WHEN regexp_full_match(r.date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
          THEN try_strptime(r.date, '%Y-%m-%d %H:%M:%S') END AS ts
   FROM transactions_raw r),
-txn_judged AS (
+txn_checked AS (
   SELECT *,
     CASE
       WHEN id IS NULL AND date IS NULL AND client_id IS NULL AND card_id IS NULL
@@ -23,7 +23,7 @@ txn_judged AS (
 txn_outcomes AS (
   SELECT *, coalesce(reject, CASE WHEN row_number() OVER (PARTITION BY id, reject IS NULL ORDER BY row_seq) = 1
                                   THEN 'kept' ELSE 'duplicate' END) AS outcome
-  FROM txn_judged),
+  FROM txn_checked),
 clean_transactions AS (
   SELECT row_seq, id, CAST(ts AS TIMESTAMP) AS date, client_id, card_id, amt AS amount, use_chip,
          merchant_id, merchant_name, merchant_city, merchant_state, zip, mcc,
@@ -49,7 +49,7 @@ clean_cards AS (
     CASE regexp_replace(card_on_dark_web, '^[\s\x0B\p{Z}\x{85}]+|[\s\x0B\p{Z}\x{85}]+$', '', 'g')
          WHEN 'Yes' THEN true WHEN 'No' THEN false END AS card_on_dark_web
   FROM card_outcomes WHERE outcome = 'kept'),
-user_judged AS (
+user_checked AS (
   SELECT *, CASE
       WHEN credit_score IS NOT NULL AND credit_score NOT BETWEEN 300 AND 850 THEN 'invalid_credit_score'
       WHEN current_age IS NOT NULL AND current_age NOT BETWEEN 18 AND 110 THEN 'invalid_age'
@@ -60,7 +60,7 @@ user_judged AS (
 user_outcomes AS (
   SELECT *, coalesce(reject, CASE WHEN row_number() OVER (PARTITION BY id, reject IS NULL ORDER BY row_seq) = 1
                                   THEN 'kept' ELSE 'duplicate' END) AS outcome
-  FROM user_judged),
+  FROM user_checked),
 clean_users AS (
   SELECT row_seq, id, current_age, retirement_age, birth_year, birth_month, gender, address,
     latitude, longitude,

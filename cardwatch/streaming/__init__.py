@@ -1,8 +1,8 @@
 """Incremental jobs on Structured Streaming.
 
 * :mod:`cardwatch.streaming.transactions` - raw transactions arriving as
-  files: judged row by row, deduplicated against every id kept before (keyed
-  state), written once to a judged table; the monthly trend, headline figures
+  files: assessed row by row, deduplicated against every id kept before (keyed
+  state), written once to a assessed table; the monthly trend, headline figures
   and client profiles are kept current from that table by streaming
   aggregations.
 * :mod:`cardwatch.streaming.labels` - fraud label documents merged into the

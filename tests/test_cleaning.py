@@ -92,8 +92,8 @@ def test_first_rows_match_brute_force_with_hot_key(spark):
 
 def test_audit_adds_up_on_odd_tables(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/odd/transactions_raw.parquet")
-    judged = cleaning.transaction_outcomes(raw)
-    counts = {r.outcome: r["count"] for r in judged.groupBy("outcome").count().collect()}
+    assessed = cleaning.transaction_outcomes(raw)
+    counts = {r.outcome: r["count"] for r in assessed.groupBy("outcome").count().collect()}
     assert sum(counts.values()) == raw.count()
     clean = cleaning.clean_transactions(raw)
     assert counts["kept"] == clean.count() == clean.select("id").distinct().count()
