@@ -15,10 +15,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: SQL settings the jobs rely on. Variant parsing must accept a repeated JSON key
-#: (the last value wins, as in the label documents); the rest tune shuffles.
-SESSION_DEFAULTS = {
+#: SQL settings the jobs rely on: variant parsing must accept a repeated JSON key
+#: (the last value wins, as in the label documents).
+REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+#: Settings a session built here also gets: adaptive execution coalesces small
+#: shuffle partitions and splits skewed join partitions.
+SESSION_DEFAULTS = {
+    **REQUIRED_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,7 +34,7 @@ SESSION_DEFAULTS = {
 
 def apply_session_defaults(spark: SparkSession) -> None:
     """Set the SQL options the jobs need on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
 
 

@@ -42,7 +42,9 @@ def parse_money(c) -> Column:
     else, ``nan`` and ``inf`` included, is null. The sign is kept.
     """
     cleaned = F.regexp_replace(_col(c), r"(?U)[$,\s]", "")
-    return cleaned.try_cast("decimal(18,2)")
+    # Spark's decimal cast overflows on a zero with a large exponent ("0E40")
+    zero = cleaned.rlike(r"^[+-]?(0+\.?0*|\.0+)[eE][+-]?[0-9]+$")
+    return F.when(zero, F.lit(0).cast("decimal(18,2)")).otherwise(cleaned.try_cast("decimal(18,2)"))
 
 
 _TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
