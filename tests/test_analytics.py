@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cardwatch.operators import analytics, filters
@@ -96,3 +98,19 @@ def test_solvency_sample_is_stable_and_exact(spark, small_dir):
     c = {r.id for r in analytics.solvency_sample(users, n=20, seed=2).collect()}
     assert a == b and len(a) == 20 and a != c
     assert analytics.solvency_sample(users, n=10_000).count() == users.where("id is not null").count()
+
+
+def test_exact_quantile_edges_and_heavy_ties(spark):
+    import numpy as np
+    schema = "id bigint, amount decimal(18,2)"
+    empty = spark.createDataFrame([], schema)
+    assert analytics.amount_quantile(empty).first().amount_p99 is None
+    one = spark.createDataFrame([(1, Decimal("5.00"))], schema)
+    assert analytics.amount_quantile(one).first().amount_p99 == 5.0
+    rng = np.random.default_rng(7)
+    values = [Decimal("10.00")] * 20000 + [Decimal(f"{v:.2f}") for v in rng.uniform(0, 500, 40000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], schema).repartition(6)
+    floats = [float(v) for v in values]
+    for q in (0.0, 0.2, 0.5, 0.99, 1.0):
+        got = analytics.amount_quantile(df, q).first().amount_p99
+        assert got == pytest.approx(float(np.percentile(floats, q * 100)), abs=1e-9)
