@@ -341,12 +341,15 @@ def amount_quantile(m: DataFrame, q: float = 0.99, col: str = "amount",
     hi = bounds.select(F.when(F.lit(probes[1]) >= 1, F.col("_max"))
                        .otherwise(F.col("_b")[1])).scalar()
     n = bounds.select("_n").scalar()
-    below = values.where(F.col("_v") < lo).agg(F.count(F.lit(1)).alias("_below"))
-    inside = (values.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("c")))
-    ranked = (inside.withColumn("cum", F.sum("c").over(
-        Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("cum", F.col("cum") + below.select("_below").scalar()))
+    # one pass: rows below the bracket share the null key, the rest keep their value
+    keyed = (values.where(F.col("_v") <= hi)
+             .groupBy(F.when(F.col("_v") >= lo, F.col("_v")).alias("_v"))
+             .agg(F.count(F.lit(1)).alias("c")))
+    # the null key sorts first, so every running count includes the rows below
+    ranked = (keyed.withColumn("cum", F.sum("c").over(
+        Window.orderBy(F.col("_v").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where(F.col("_v").isNotNull()))
     p = F.lit(1.0) + F.lit(q) * (n - 1)
     k = F.floor(p)
     lo_rank = F.col("cum") - F.col("c")
