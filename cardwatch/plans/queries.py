@@ -28,34 +28,42 @@ def _filtered(spark, data_dir, start=None, end=None, card_type=ALL, mcc_group=AL
 # ------------------------------------------------------------------ cleaning
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One valid row per transaction id - the first valid row in file order - with money, date and errors parsed."""
     return inputs.transactions(spark, data_dir)
 
 
 def clean_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cards: both keys present, the first row per card id, money, month dates and yes/no flags parsed."""
     return inputs.cards(spark, data_dir)
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean users: in-range credit score and age (null allowed), valid coordinates, the first row per id."""
     return inputs.users(spark, data_dir)
 
 
 def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boolean fraud label per transaction id, the first valid entry in (file, position) order."""
     return inputs.labels(spark, data_dir)
 
 
 def build_mcc_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant category catalogue with each code's sector."""
     return inputs.mcc_catalog(spark, data_dir)
 
 
 def read_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every label document: file, position, layout, raw id and raw label (JSON text)."""
     return read_label_entries(inputs.raw(spark, data_dir, "fraud_label_files"))
 
 
 def label_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The first ``n`` parsed label entries, to see that each layout was detected."""
     return read_label_files(spark, data_dir).orderBy("file_id", "position").limit(n)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transaction rows read, and rows per outcome (each row takes its first failed rule) with their share."""
     assessed = cleaning.transaction_outcomes(inputs.raw(spark, data_dir, "transactions_raw"))
     return quality.outcome_audit(assessed.select("outcome"), with_read=True)
 
@@ -74,10 +82,12 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and write all five sources; return the cleaning audit of every table."""
     return jobs.prepare_all(spark, data_dir)
 
 
 def export_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean tables as Parquet, gzip CSV and JSON lines and check each copy reads back unchanged."""
     return jobs.export_clean_tables(spark, inputs.clean_tables(spark, data_dir))
 
 
@@ -88,147 +98,180 @@ def _raw_tables(spark, data_dir):
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of every raw table present."""
     return quality.table_shape(_raw_tables(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values (null, or NaN in floating columns) per column of the raw tables, only columns that have some."""
     return quality.null_profile(_raw_tables(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-row repeats per raw table, ignoring file-position and surrogate id columns."""
     return quality.duplicate_rows(_raw_tables(spark, data_dir))
 
 
 def clean_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, missing values per column and repeated rows of every clean table."""
     return quality.table_report(inputs.clean_tables(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud and legitimate label counts and shares, flagging a fraud share below 10%."""
     return quality.class_balance(inputs.labels(spark, data_dir))
 
 
 def mcc_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue codes per merchant sector."""
     return quality.mcc_group_counts(inputs.mcc_catalog(spark, data_dir))
 
 
 # -------------------------------------------------------------- master, filters
 
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean transaction with calendar keys, fraud label, merchant category and card type."""
     return inputs.master(spark, data_dir)
 
 
 def apply_filters(spark: SparkSession, data_dir: str, start=None, end=None, card_type=ALL,
                   mcc_group=ALL, min_amount=0) -> DataFrame:
+    """Master rows passing the dashboard filters: date range (whole end day), card type, sector, minimum amount."""
     return _filtered(spark, data_dir, start, end, card_type, mcc_group, min_amount)
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last transaction day, the default date range of the filters."""
     return analytics.date_bounds(inputs.master(spark, data_dir))
 
 
 def filter_choices(spark: SparkSession, data_dir: str, start=None, end=None,
                    card_type=ALL) -> DataFrame:
+    """Card types offered after the date filter and sectors offered after the date and card type filters."""
     return filters.filter_choices(inputs.master(spark, data_dir), start, end, card_type)
 
 
 def amount_p99(spark: SparkSession, data_dir: str, start=None, end=None, card_type=ALL,
                mcc_group=ALL) -> DataFrame:
+    """Exact, interpolated 99th percentile of amount over the filtered rows (minimum amount not applied)."""
     m = _filtered(spark, data_dir, start, end, card_type, mcc_group, min_amount=0)
     return analytics.amount_quantile(m, 0.99)
 
 
 def amount_p99_approx(spark: SparkSession, data_dir: str, start=None, end=None,
                       card_type=ALL, mcc_group=ALL) -> DataFrame:
+    """Approximate 99th percentile of amount, within 0.1% of the rows in rank."""
     m = _filtered(spark, data_dir, start, end, card_type, mcc_group, min_amount=0)
     return analytics.amount_quantile_approx(m, 0.99)
 
 
 def selection_counts(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Transactions and frauds after the dashboard filters."""
     return analytics.selection_counts(_filtered(spark, data_dir, **params))
 
 
 def filtered_fraud_kpis(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Headline fraud figures after the dashboard filters."""
     return analytics.fraud_kpis(_filtered(spark, data_dir, **params))
 
 
 def filtered_monthly_trend(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Monthly counts and amounts per class after the dashboard filters."""
     return analytics.monthly_trend(_filtered(spark, data_dir, **params))
 
 
 # ------------------------------------------------------------ fraud analytics
 
 def fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline fraud figures over master: counts, rate, amounts, class means, high-rate flag."""
     return analytics.fraud_kpis(inputs.master(spark, data_dir))
 
 
 def labeled_fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline fraud figures over labelled transactions only."""
     return analytics.fraud_kpis(inputs.master(spark, data_dir).where(F.col("is_labeled")))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and amount per calendar month and class."""
     return analytics.monthly_trend(inputs.master(spark, data_dir))
 
 
 def class_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, share and amount of legitimate and fraudulent transactions (always two rows)."""
     return analytics.class_split(inputs.master(spark, data_dir))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 60,
                      cap: int = 2000) -> DataFrame:
+    """Amounts per class in equal bins over [0, cap], larger amounts clipped into the last bin."""
     return analytics.amount_histogram(inputs.master(spark, data_dir), bins, cap)
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per payment channel and class."""
     return analytics.channel_breakdown(inputs.master(spark, data_dir))
 
 
 def category_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count, amount and rate per category description."""
     return analytics.category_fraud(inputs.master(spark, data_dir))
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count and amount per (sector, description) and per sector."""
     return analytics.category_hierarchy(inputs.master(spark, data_dir))
 
 
 def state_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count and amount per merchant state, foreign names included."""
     return analytics.state_fraud(inputs.master(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` categories with most frauds, ranked."""
     return analytics.top_categories(inputs.master(spark, data_dir), k)
 
 
 def top_categories_by_amount(spark: SparkSession, data_dir: str, k: int = 15,
                              within: int = 20) -> DataFrame:
+    """The ``k`` largest fraud amounts among the ``within`` categories with most frauds."""
     return analytics.top_categories_by_amount(inputs.master(spark, data_dir), k, within)
 
 
 def merchant_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count, amount, rate and smoothed rate per merchant."""
     return analytics.merchant_fraud(inputs.master(spark, data_dir))
 
 
 def error_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per error reason."""
     return analytics.error_fraud_rate(inputs.master(spark, data_dir))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: transactions, labelled ones, frauds and the labelled share."""
     return analytics.label_coverage(inputs.master(spark, data_dir))
 
 
 def user_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count and amount per client."""
     return analytics.user_fraud(inputs.master(spark, data_dir))
 
 
 def top_fraud_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` clients with most frauds, with credit score and income."""
     return analytics.top_fraud_users(inputs.master(spark, data_dir),
                                      inputs.users(spark, data_dir), k)
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: activity, mean amount, frequency, frauds and a risk score in [0, 1]."""
     return analytics.user_risk_profile(inputs.master(spark, data_dir))
 
 
 def transaction_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction: error, channel, card flags, prepaid card, credit limit and amount against limit."""
     return risk.transaction_risk_features(inputs.master(spark, data_dir),
                                           inputs.cards(spark, data_dir))
 
@@ -236,27 +279,33 @@ def transaction_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- cards, users
 
 def card_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card portfolio exposure: cards, dark-web exposure, cards without chip, mean credit limit."""
     return analytics.card_kpis(inputs.cards(spark, data_dir))
 
 
 def brand_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards per brand and each brand's share."""
     return analytics.brand_distribution(inputs.cards(spark, data_dir))
 
 
 def dark_web_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dark-web exposure rate per card type."""
     return analytics.dark_web_by_type(inputs.cards(spark, data_dir))
 
 
 def credit_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' credit scores in forty equal bins over 300-850."""
     return analytics.credit_score_histogram(inputs.users(spark, data_dir))
 
 
 def debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's debt over income, capped at five."""
     return analytics.debt_to_income(inputs.users(spark, data_dir))
 
 
 def solvency_sample(spark: SparkSession, data_dir: str, n: int = 2000,
                     seed: int = 0) -> DataFrame:
+    """A seeded sample of at most ``n`` users with income, score and debt-to-income ratio."""
     return analytics.solvency_sample(inputs.users(spark, data_dir), n, seed)
 
 
@@ -268,42 +317,52 @@ def _pairs(spark, data_dir) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """True and false positives and negatives per model at ``threshold``."""
     return evaluation.confusion_matrix(_pairs(spark, data_dir), threshold)
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Precision, recall, F1 and accuracy per model at ``threshold``."""
     return evaluation.threshold_metrics(_pairs(spark, data_dir), threshold)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points per model at every distinct score, plus the start point."""
     return evaluation.roc_curve(_pairs(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve per model."""
     return evaluation.roc_auc(_pairs(spark, data_dir))
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area per model from fine score bins, for very large score sets."""
     return evaluation.roc_auc_binned(_pairs(spark, data_dir))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall points per model at every distinct score, plus the anchor point."""
     return evaluation.pr_curve(_pairs(spark, data_dir))
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trapezoid area under the precision-recall curve per model."""
     return evaluation.pr_auc(_pairs(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFrame:
+    """Scores per model and true class in equal bins over [0, 1]."""
     return evaluation.score_histogram(_pairs(spark, data_dir), bins)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and point metrics per model at thresholds 0, 0.01, ..., 1."""
     return evaluation.threshold_sweep(_pairs(spark, data_dir))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered models side by side: pairs, positives, curve areas and metrics at their own threshold."""
     return evaluation.model_comparison(inputs.raw(spark, data_dir, "fraud_models"),
                                        _pairs(spark, data_dir))
 
@@ -317,6 +376,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, **params) -> DataFrame
 
 def fraud_alerts(spark: SparkSession, data_dir: str, model_id: int = 102,
                  threshold: float | None = None) -> DataFrame:
+    """One open alert per transaction whose highest score from the model reaches the threshold."""
     return risk.fraud_alerts(inputs.raw(spark, data_dir, "fraud_scores"),
                              inputs.raw(spark, data_dir, "fraud_models"),
                              inputs.master(spark, data_dir), model_id, threshold)
@@ -332,11 +392,13 @@ def raise_fraud_alerts(spark: SparkSession, data_dir: str, alert_dir: str | None
 # ------------------------------------------------------------------ geography
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive in-person payments of a card too far apart for the time between them."""
     return risk.impossible_travel(inputs.transactions(spark, data_dir),
                                   inputs.users(spark, data_dir))
 
 
 def distance_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from the card holder's home to the merchant of each in-person payment."""
     return risk.distance_from_home(inputs.transactions(spark, data_dir),
                                    inputs.users(spark, data_dir))
 
