@@ -38,9 +38,23 @@ def mcc_catalog(spark, data_dir) -> DataFrame:
     return cleaning.build_mcc_catalog(raw(spark, data_dir, "mcc_codes"))
 
 
-def master(spark, data_dir) -> DataFrame:
+def master(spark, data_dir, with_mcc: bool = True, with_cards: bool = True) -> DataFrame:
+    """Master over the data folder.
+
+    Every join of master is a left join on a unique key, so it never changes
+    the rows. A job that reads neither the category columns nor the card type
+    can leave those joins out (``with_mcc`` / ``with_cards`` False) and gets the
+    same rows without shuffling every transaction by card; the left-out columns
+    then hold their defaults.
+    """
     return build_master(transactions(spark, data_dir), labels(spark, data_dir),
-                        mcc_catalog(spark, data_dir), cards(spark, data_dir))
+                        mcc_catalog(spark, data_dir) if with_mcc else None,
+                        cards(spark, data_dir) if with_cards else None)
+
+
+def lean_master(spark, data_dir) -> DataFrame:
+    """Master without the category and card joins, for jobs that read neither."""
+    return master(spark, data_dir, with_mcc=False, with_cards=False)
 
 
 def clean_tables(spark, data_dir) -> dict[str, DataFrame]:

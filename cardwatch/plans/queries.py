@@ -20,9 +20,13 @@ ALL = filters.ALL
 
 
 def _filtered(spark, data_dir, start=None, end=None, card_type=ALL, mcc_group=ALL,
-              min_amount=0) -> DataFrame:
-    return filters.apply_filters(inputs.master(spark, data_dir), start, end, card_type,
-                                 mcc_group, min_amount)
+              min_amount=0, keep_columns: bool = False) -> DataFrame:
+    """Master after the dashboard filters. Unless ``keep_columns``, the category
+    and card joins run only when a filter reads them."""
+    m = inputs.master(spark, data_dir,
+                      with_mcc=keep_columns or mcc_group not in (None, ALL),
+                      with_cards=keep_columns or card_type not in (None, ALL))
+    return filters.apply_filters(m, start, end, card_type, mcc_group, min_amount)
 
 
 # ------------------------------------------------------------------ cleaning
@@ -137,12 +141,13 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_filters(spark: SparkSession, data_dir: str, start=None, end=None, card_type=ALL,
                   mcc_group=ALL, min_amount=0) -> DataFrame:
     """Master rows passing the dashboard filters: date range (whole end day), card type, sector, minimum amount."""
-    return _filtered(spark, data_dir, start, end, card_type, mcc_group, min_amount)
+    return _filtered(spark, data_dir, start, end, card_type, mcc_group, min_amount,
+                     keep_columns=True)
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last transaction day, the default date range of the filters."""
-    return analytics.date_bounds(inputs.master(spark, data_dir))
+    return analytics.date_bounds(inputs.lean_master(spark, data_dir))
 
 
 def filter_choices(spark: SparkSession, data_dir: str, start=None, end=None,
@@ -184,90 +189,90 @@ def filtered_monthly_trend(spark: SparkSession, data_dir: str, **params) -> Data
 
 def fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline fraud figures over master: counts, rate, amounts, class means, high-rate flag."""
-    return analytics.fraud_kpis(inputs.master(spark, data_dir))
+    return analytics.fraud_kpis(inputs.lean_master(spark, data_dir))
 
 
 def labeled_fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline fraud figures over labelled transactions only."""
-    return analytics.fraud_kpis(inputs.master(spark, data_dir).where(F.col("is_labeled")))
+    return analytics.fraud_kpis(inputs.lean_master(spark, data_dir).where(F.col("is_labeled")))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and amount per calendar month and class."""
-    return analytics.monthly_trend(inputs.master(spark, data_dir))
+    return analytics.monthly_trend(inputs.lean_master(spark, data_dir))
 
 
 def class_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and amount of legitimate and fraudulent transactions (always two rows)."""
-    return analytics.class_split(inputs.master(spark, data_dir))
+    return analytics.class_split(inputs.lean_master(spark, data_dir))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 60,
                      cap: int = 2000) -> DataFrame:
     """Amounts per class in equal bins over [0, cap], larger amounts clipped into the last bin."""
-    return analytics.amount_histogram(inputs.master(spark, data_dir), bins, cap)
+    return analytics.amount_histogram(inputs.lean_master(spark, data_dir), bins, cap)
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per payment channel and class."""
-    return analytics.channel_breakdown(inputs.master(spark, data_dir))
+    return analytics.channel_breakdown(inputs.lean_master(spark, data_dir))
 
 
 def category_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count, amount and rate per category description."""
-    return analytics.category_fraud(inputs.master(spark, data_dir))
+    return analytics.category_fraud(inputs.master(spark, data_dir, with_cards=False))
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and amount per (sector, description) and per sector."""
-    return analytics.category_hierarchy(inputs.master(spark, data_dir))
+    return analytics.category_hierarchy(inputs.master(spark, data_dir, with_cards=False))
 
 
 def state_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and amount per merchant state, foreign names included."""
-    return analytics.state_fraud(inputs.master(spark, data_dir))
+    return analytics.state_fraud(inputs.lean_master(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` categories with most frauds, ranked."""
-    return analytics.top_categories(inputs.master(spark, data_dir), k)
+    return analytics.top_categories(inputs.master(spark, data_dir, with_cards=False), k)
 
 
 def top_categories_by_amount(spark: SparkSession, data_dir: str, k: int = 15,
                              within: int = 20) -> DataFrame:
     """The ``k`` largest fraud amounts among the ``within`` categories with most frauds."""
-    return analytics.top_categories_by_amount(inputs.master(spark, data_dir), k, within)
+    return analytics.top_categories_by_amount(inputs.master(spark, data_dir, with_cards=False), k, within)
 
 
 def merchant_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count, amount, rate and smoothed rate per merchant."""
-    return analytics.merchant_fraud(inputs.master(spark, data_dir))
+    return analytics.merchant_fraud(inputs.lean_master(spark, data_dir))
 
 
 def error_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, frauds and fraud rate per error reason."""
-    return analytics.error_fraud_rate(inputs.master(spark, data_dir))
+    return analytics.error_fraud_rate(inputs.lean_master(spark, data_dir))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: transactions, labelled ones, frauds and the labelled share."""
-    return analytics.label_coverage(inputs.master(spark, data_dir))
+    return analytics.label_coverage(inputs.lean_master(spark, data_dir))
 
 
 def user_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud count and amount per client."""
-    return analytics.user_fraud(inputs.master(spark, data_dir))
+    return analytics.user_fraud(inputs.lean_master(spark, data_dir))
 
 
 def top_fraud_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` clients with most frauds, with credit score and income."""
-    return analytics.top_fraud_users(inputs.master(spark, data_dir),
+    return analytics.top_fraud_users(inputs.lean_master(spark, data_dir),
                                      inputs.users(spark, data_dir), k)
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: activity, mean amount, frequency, frauds and a risk score in [0, 1]."""
-    return analytics.user_risk_profile(inputs.master(spark, data_dir))
+    return analytics.user_risk_profile(inputs.lean_master(spark, data_dir))
 
 
 def transaction_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +318,7 @@ def solvency_sample(spark: SparkSession, data_dir: str, n: int = 2000,
 
 def _pairs(spark, data_dir) -> DataFrame:
     return evaluation.scored_pairs(inputs.raw(spark, data_dir, "fraud_scores"),
-                                   inputs.master(spark, data_dir))
+                                   inputs.lean_master(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -379,7 +384,7 @@ def fraud_alerts(spark: SparkSession, data_dir: str, model_id: int = 102,
     """One open alert per transaction whose highest score from the model reaches the threshold."""
     return risk.fraud_alerts(inputs.raw(spark, data_dir, "fraud_scores"),
                              inputs.raw(spark, data_dir, "fraud_models"),
-                             inputs.master(spark, data_dir), model_id, threshold)
+                             inputs.lean_master(spark, data_dir), model_id, threshold)
 
 
 def raise_fraud_alerts(spark: SparkSession, data_dir: str, alert_dir: str | None = None,

@@ -102,3 +102,14 @@ def test_score_transactions_scores_every_master_row(spark, small_dir):
     bad = preds.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)
                       | (F.col("predicted_fraud") != (F.col("fraud_score") >= 0.5)))
     assert bad.count() == 0
+
+
+def test_filters_that_read_cards_or_sectors_still_join_them(spark, small_dir):
+    kept = queries.apply_filters(spark, small_dir, card_type="Credit", mcc_group="Retail")
+    rows = kept.select("card_type", "mcc_group").distinct().collect()
+    assert [tuple(r) for r in rows] == [("Credit", "Retail")]
+    counts = queries.selection_counts(spark, small_dir, card_type="Credit", mcc_group="Retail").first()
+    assert counts.n_txn == kept.count() > 0
+    lean = queries.fraud_kpis(spark, small_dir).first()
+    full = queries.filtered_fraud_kpis(spark, small_dir).first()
+    assert lean == full
