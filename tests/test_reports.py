@@ -113,3 +113,13 @@ def test_filters_that_read_cards_or_sectors_still_join_them(spark, small_dir):
     lean = queries.fraud_kpis(spark, small_dir).first()
     full = queries.filtered_fraud_kpis(spark, small_dir).first()
     assert lean == full
+
+
+def test_raise_alerts_never_twice_per_transaction(spark, small_dir, scratch):
+    table = f"{scratch}/alerts"
+    first = queries.raise_fraud_alerts(spark, small_dir, alert_dir=table).count()
+    second = queries.raise_fraud_alerts(spark, small_dir, alert_dir=table).count()
+    expected = queries.fraud_alerts(spark, small_dir).count()
+    stored = spark.read.parquet(table)
+    assert first == expected > 0 and second == 0
+    assert stored.count() == stored.select("transaction_id").distinct().count() == expected
