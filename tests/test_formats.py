@@ -39,3 +39,16 @@ def test_scale_settings_grow_with_input():
     huge = scale_settings(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(huge["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_each_run_gets_a_new_folder_and_the_newest_wins(spark, scratch):
+    import time
+    from cardwatch.config import latest_run, new_run_folder
+    assert latest_run(spark, f"{scratch}/none") is None
+    first = new_run_folder(f"{scratch}/runs")
+    write_table(spark.range(1), first, "parquet")
+    time.sleep(1.1)
+    second = new_run_folder(f"{scratch}/runs")
+    write_table(spark.range(2), second, "parquet")
+    assert first != second and latest_run(spark, f"{scratch}/runs") == second
+    assert spark.read.parquet(first).count() == 1
