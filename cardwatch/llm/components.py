@@ -1,0 +1,48 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from cardwatch.llm.storage import stored
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """The smallest node reachable from each node of ``links``.
+
+    Returns ``node``, ``component`` for every node that has a link. Each pass
+    hangs all neighbours of a node on the smallest of them, first the larger
+    neighbours, then the smaller ones; the passes end when every component is a
+    star around its smallest node, after about log(size) passes. A node with
+    very many links is pre-aggregated to its smallest neighbour before the
+    shuffle, and links are stored between passes.
+    """
+    tree = stored(links.select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent"))
+                  .where("child <> parent").distinct())
+    before = None
+    while True:
+        size = tree.agg(F.count("*"), F.sum(F.xxhash64("child", "parent").cast("decimal(20,0)"))).first()
+        if size == before or not size[0]:
+            break
+        before = size
+        tree = stored(_hang_smaller(_hang_larger(tree)))
+    nodes = tree.select(F.col("child").alias("node"), F.col("parent").alias("component"))
+    roots = tree.select("parent").distinct().select(F.col("parent").alias("node"), F.col("parent").alias("component"))
+    return nodes.unionByName(roots)
+
+
+def _hang_larger(tree: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour or itself."""
+    both = tree.select(F.col("child").alias("node"), F.col("parent").alias("other")).unionByName(
+        tree.select(F.col("parent").alias("node"), F.col("child").alias("other")))
+    least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+    return (tree.select(F.col("parent").alias("node"), "child").join(least, "node")
+            .select("child", F.col("least").alias("parent")).distinct())
+
+
+def _hang_smaller(tree: DataFrame) -> DataFrame:
+    """Link every smaller neighbour of a node, and the node, to the smallest of them."""
+    least = tree.groupBy("child").agg(F.min("parent").alias("least"))
+    moved = tree.join(least, "child").select(F.col("parent").alias("child"), F.col("least").alias("parent"))
+    return (moved.unionByName(least.select("child", F.col("least").alias("parent")))
+            .where("child <> parent").distinct())
