@@ -78,6 +78,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` less all but the smallest id of each group of near-duplicates."""
+    dropped = near_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("dropped_id")).distinct()
+    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+
+
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """The compressed registers (16 bits each) of a non-empty set of 64-bit hashes."""
     registers = np.zeros(REGISTERS, dtype=np.uint16)
