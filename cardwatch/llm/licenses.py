@@ -62,9 +62,11 @@ def hashes_needed(template_words: int) -> int:
     return ceil(log(MISSED) / log(1 - held / (window + own - held)))
 
 
-def _minimum_hashes(shingles: Column, count: Column) -> Column:
-    keys = F.transform(shingles, lambda s: F.xxhash64(s))
-    return F.transform(F.sequence(F.lit(1), count), lambda k: F.array_min(F.transform(keys, lambda h: F.xxhash64(h, k))))
+def _minimum_hashes(table: DataFrame, shingles: str, count: Column) -> DataFrame:
+    """``table`` once per minimum hash of its shingles: the hash function's number ``nth`` and the hash ``least``."""
+    least = F.transform(F.sequence(F.lit(1), count), lambda k: F.array_min(F.transform("keys", lambda h: F.xxhash64(h, k))))
+    return (table.withColumn("keys", F.transform(shingles, lambda s: F.xxhash64(s)))
+            .select(*table.columns, F.posexplode(least).alias("nth", "least")))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -86,8 +88,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "license", F.size("words").alias("length"), shingles_of(F.col("words")).alias("own"))
     lengths = sorted(r["length"] for r in known.select("length").distinct().collect())
     counts = F.create_map(*[F.lit(x) for n in lengths for x in (n, hashes_needed(n))])
-    signed = F.broadcast(known.select("license", "length", "own", F.posexplode(
-        _minimum_hashes(F.col("own"), counts[F.col("length")])).alias("nth", "least")))
+    signed = F.broadcast(_minimum_hashes(known, "own", counts[F.col("length")]))
 
     def windows(length: int) -> Column:
         """Numbers of the windows around anchors; window i starts at word i * length."""
@@ -95,10 +96,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return F.transform(F.array_distinct(F.filter(near, lambda i: i >= 0)),
                            lambda i: F.struct(F.lit(length).alias("length"), (i * length).cast("int").alias("at_word")))
 
-    places = F.sequence(F.lit(0), F.size("words") - 1)
+    places = F.transform("words", lambda word, i: F.when(word.isin(*anchors), i))
     cut = (docs.where(F.col(text_col).rlike("(?i)" + "|".join(anchors)))
            .select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words")).where(F.size("words") > 0)
-           .withColumn("anchors", F.filter(places, lambda i: F.get("words", i).isin(*anchors)))
+           .withColumn("anchors", F.filter(places, lambda i: i.isNotNull()))
            .withColumn("windows", F.concat(*[windows(n) for n in lengths]))
            .withColumn("windows", F.transform("windows", lambda w: F.struct(
                w["length"].alias("length"), w["at_word"].alias("at_word"),
@@ -106,7 +107,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
            .select("id", F.explode("windows").alias("window"))
            .select("id", "window.length", "window.at_word", shingles_of(F.col("window.words")).alias("shingles"))
            .where(F.size("shingles") > 0))
-    hashed = cut.select("*", F.posexplode(_minimum_hashes(F.col("shingles"), counts[F.col("length")])).alias("nth", "least"))
+    hashed = _minimum_hashes(cut, "shingles", counts[F.col("length")])
     held = F.size(F.array_intersect("shingles", "own")) / F.size("own")
     return (hashed.join(signed, ["length", "nth", "least"]).withColumn("held", held).where(F.col("held") >= LEAST_HELD)
             .groupBy("id", "license").agg(F.max(F.struct("held", (-F.col("at_word")).alias("place"))).alias("best"))
