@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cardwatch.llm.storage import stored
+from cardwatch.llm.storage import stored, without_ids
 from cardwatch.operators.joins import small_side
 
 WINDOW_WORDS = 10
@@ -122,5 +122,4 @@ def _covered(hits: Column) -> Column:
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without any passage of a benchmark item."""
-    found = find_benchmark_text(docs, items, id_col, text_col).where("n_hit > 0").select(F.col(id_col).alias("found_id"))
-    return docs.join(found, docs[id_col].eqNullSafe(found["found_id"]), "left_anti")
+    return without_ids(docs, id_col, find_benchmark_text(docs, items, id_col, text_col).where("n_hit > 0").select(id_col))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.storage import stored
+from cardwatch.llm.storage import stored, without_ids
 from cardwatch.llm.word_hashes import mix, shingle_sets
 
 REGISTERS = 256
@@ -58,9 +58,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = Window.partitionBy("set_key").orderBy("id")
     nodes = stored(usable.withColumn("nth", F.row_number().over(first)).where("nth = 1")
                    .select("id", "n_shingles", "registers"))
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
     members = stored(_band_members(nodes))
+    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(members.select("id").distinct(), "id", "left_semi"))
     pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(_verified(_estimated(pairs, nodes, similarity_percent / 100 - ESTIMATE_MARGIN),
                              texts, shingle_words, similarity_percent))
@@ -80,8 +80,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` less all but the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    return without_ids(docs, id_col, near_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col))
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:

@@ -1,10 +1,11 @@
-"""Cutting lineage through the cluster's shared checkpoint folder."""
+"""Results kept in the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from cardwatch.config import checkpoint_root
+from cardwatch.operators.joins import small_side
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -18,3 +19,12 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return df.checkpoint()
+
+
+def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id isn't in the only column of ``ids``; null ids stay.
+
+    Few ids are broadcast, so that texts aren't shuffled; more are joined by a shuffle.
+    """
+    dropped = small_side(stored(ids.toDF("dropped_id").distinct()))
+    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")

@@ -17,7 +17,7 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from cardwatch.llm.storage import stored
+from cardwatch.llm.storage import stored, without_ids
 from cardwatch.llm.word_hashes import _LOWER, mix, text_pieces
 
 LENGTHS = (3, 4, 5)
@@ -132,5 +132,4 @@ def without_toxic_text(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
                        threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold`` under a model learnt from ``labels``."""
     scored = score_toxicity(docs, learn_toxicity(docs, labels, id_col, text_col), id_col, text_col)
-    toxic = scored.where(F.col("score") >= threshold).select(F.col(id_col).alias("toxic_id"))
-    return docs.join(toxic, docs[id_col].eqNullSafe(toxic["toxic_id"]), "left_anti")
+    return without_ids(docs, id_col, scored.where(F.col("score") >= threshold).select(id_col))
