@@ -39,7 +39,7 @@ TEMPLATES = {
             "provided that the following conditions are met"],
 }
 #: Each template holds some of these words in over a fifth of its shingles, so no match is without them.
-ANCHORS = ("license", "licensed", "permission", "redistribution", "redistribute")
+ANCHORS = ("license", "licensed", "granted", "modification", "redistribute")
 
 
 def words_of(text: Column) -> Column:
