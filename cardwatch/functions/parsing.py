@@ -47,7 +47,7 @@ def parse_money(c) -> Column:
     return F.when(zero, F.lit(0).cast("decimal(18,2)")).otherwise(cleaned.try_cast("decimal(18,2)"))
 
 
-_TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_timestamp(c) -> Column:
@@ -56,7 +56,7 @@ def parse_timestamp(c) -> Column:
     return F.when(c.rlike(_TIMESTAMP_LAYOUT), c.try_cast("timestamp_ntz"))
 
 
-_MONTH_YEAR = r"^(\d{1,2})/(\d{4})$"
+_MONTH_YEAR = r"^(\d{1,2})/(\d{4})\z"
 
 
 def parse_month_year(c) -> Column:
@@ -103,7 +103,7 @@ def parse_label_value(v) -> Column:
 def parse_id_text(c) -> Column:
     """An identifier written as a number or as text reading as one, truncated
     toward zero to ``bigint``; anything else is null."""
-    return _col(c).try_cast("decimal(38,6)").try_cast("bigint")
+    return _col(c).try_cast("decimal(38,18)").try_cast("bigint")
 
 
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"

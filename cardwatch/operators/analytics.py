@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cardwatch.operators.running import running_totals
 from cardwatch.functions import clip_upper, equal_width_bin, percent, safe_ratio
 
 MONEY_SUM = "decimal(38,2)"
@@ -317,54 +318,26 @@ def dark_web_by_type(cards: DataFrame) -> DataFrame:
 # --------------------------------------------------------- amount quantiles
 
 def amount_quantile(m: DataFrame, q: float = 0.99, col: str = "amount",
-                    alias: str = "amount_p99", accuracy: int = 10_000) -> DataFrame:
+                    alias: str = "amount_p99") -> DataFrame:
     """Exact, linearly interpolated quantile ``q`` of ``col``.
 
     With n values sorted, p = 1 + q (n - 1), k = floor(p): the result is
     v_k + (p - k)(v_(k+1) - v_k). One row; null on no rows.
 
-    No pass sorts the input. An approximate quantile (rank error at most
-    n / ``accuracy``) brackets ranks k and k + 1 between two values; one pass
-    counts the rows below the bracket and counts the rows per distinct value
-    inside it, so only those few distinct values are ranked. Every step is a
-    map-side-combined aggregate, and the bracket reaches the scan as two
-    scalar subqueries.
+    Rows are counted per distinct value before they are ranked, and the running
+    counts are taken range by range, so no task sorts the whole column.
     """
-    values = m.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_v"))
-    margin = 3.0 / accuracy
-    probes = [max(q - margin, 0.0), min(q + margin, 1.0)]
-    bounds = values.agg(F.percentile_approx("_v", probes, accuracy).alias("_b"),
-                        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"),
-                        F.max("_v").alias("_max"))
-    lo = bounds.select(F.when(F.lit(probes[0]) <= 0, F.col("_min"))
-                       .otherwise(F.col("_b")[0])).scalar()
-    hi = bounds.select(F.when(F.lit(probes[1]) >= 1, F.col("_max"))
-                       .otherwise(F.col("_b")[1])).scalar()
-    n = bounds.select("_n").scalar()
-    # one pass: rows below the bracket share the null key, the rest keep their value
-    keyed = (values.where(F.col("_v") <= hi)
-             .groupBy(F.when(F.col("_v") >= lo, F.col("_v")).alias("_v"))
-             .agg(F.count(F.lit(1)).alias("c")))
-    # the null key sorts first, so every running count includes the rows below
-    ranked = (keyed.withColumn("cum", F.sum("c").over(
-        Window.orderBy(F.col("_v").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .where(F.col("_v").isNotNull()))
-    p = F.lit(1.0) + F.lit(q) * (n - 1)
+    counts = (m.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    p = F.lit(1.0) + F.lit(q) * (F.col("total_c") - 1)
     k = F.floor(p)
-    lo_rank = F.col("cum") - F.col("c")
-    at_k = (lo_rank < k) & (k <= F.col("cum"))
-    at_k1 = (lo_rank < k + 1) & (k + 1 <= F.col("cum"))
-    agg = ranked.agg(F.max(F.when(at_k, F.col("_v"))).alias("vk"),
-                     F.max(F.when(at_k1, F.col("_v"))).alias("vk1"))
-    frac = p - k
-    value = (F.when(n == 0, F.lit(None).cast("double"))
-             .when(F.col("vk").isNull(), F.raise_error(F.lit("quantile bracket missed its rank")))
-             .when(F.col("vk1").isNull() & (k < n),
-                   F.raise_error(F.lit("quantile bracket missed its rank")))
-             .when(F.col("vk1").isNull(), F.col("vk"))
-             .otherwise(F.col("vk") + frac * (F.col("vk1") - F.col("vk"))))
-    return agg.select(value.cast("double").alias(alias))
+    holds = lambda rank: (F.col("cum_c") - F.col("c") < rank) & (rank <= F.col("cum_c"))
+    found = running_totals(counts, [], "_v", ["c"]).agg(
+        F.max(F.when(holds(k), F.col("_v"))).alias("vk"),
+        F.max(F.when(holds(k + 1), F.col("_v"))).alias("vk1"),
+        F.max(p - k).alias("part"))
+    above = F.coalesce(F.col("vk1"), F.col("vk"))
+    return found.select((F.col("vk") + F.col("part") * (above - F.col("vk"))).alias(alias))
 
 
 def amount_quantile_approx(m: DataFrame, q: float = 0.99, col: str = "amount",

@@ -91,14 +91,19 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
     docs = docs.withColumn("_first", F.when(F.col("layout") == "wrapped",
                                             F.try_element_at(raw_values, F.lit(1))))
 
+    unreadable = F.raise_error(F.concat(
+        F.lit("label document "), F.col("file_id").cast("string"),
+        F.lit(" is cut off or too large to parse")))
+
     # Objects: the ids are the keys of the chosen object, in document order.
-    obj_text = (F.when(F.col("layout") == "wrapped", F.col("_first"))
+    obj_text = (F.when(F.col("layout") == "wrapped", F.coalesce("_first", unreadable.cast("string")))
                 .when(F.col("layout") == "flat", F.col("body")))
     docs = (docs.withColumn("_obj", obj_text)
             .withColumn("_keys", F.array_distinct(F.json_object_keys("_obj")))
             .withColumn("_keys", F.when(F.col("_obj").isNull() | F.col("_keys").isNotNull(),
                                         F.col("_keys")).otherwise(not_json))
-            .withColumn("_vals", F.map_values(_object_map("_obj"))))
+            .withColumn("_vals", F.when(F.col("_obj").isNotNull(), F.coalesce(
+                F.map_values(_object_map("_obj")), unreadable.cast("array<variant>")))))
     by_key = F.array_sort(F.transform(
         "_keys", lambda k, i: F.struct(k.alias("raw_id"), (i + 1).alias("position"))))
     object_entries = F.zip_with(
