@@ -13,6 +13,8 @@ from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from cardwatch.llm.storage import stored
+
 SHINGLE_WORDS = 5
 LEAST_HELD = 0.8
 #: How likely a window that holds a template may share no minimum hash with it.
@@ -97,10 +99,11 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                            lambda i: F.struct(F.lit(length).alias("length"), (i * length).cast("int").alias("at_word")))
 
     places = F.transform("words", lambda word, i: F.when(word.isin(*anchors), i))
-    cut = (docs.where(F.col(text_col).rlike("(?i)" + "|".join(anchors)))
-           .select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words")).where(F.size("words") > 0)
-           .withColumn("anchors", F.filter(places, lambda i: i.isNotNull()))
-           .withColumn("windows", F.concat(*[windows(n) for n in lengths]))
+    # stored, so that a text is split into words once and not for each of its windows
+    noted = stored(docs.where(F.col(text_col).rlike("(?i)" + "|".join(anchors)))
+                   .select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
+                   .withColumn("anchors", F.filter(places, lambda i: i.isNotNull())).where(F.size("anchors") > 0))
+    cut = (noted.withColumn("windows", F.concat(*[windows(n) for n in lengths]))
            .withColumn("windows", F.transform("windows", lambda w: F.struct(
                w["length"].alias("length"), w["at_word"].alias("at_word"),
                F.slice("words", w["at_word"] + 1, 2 * w["length"]).alias("words"))))
