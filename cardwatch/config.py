@@ -15,10 +15,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: SQL settings the jobs rely on: variant parsing must accept a repeated JSON key
-#: (the last value wins, as in the label documents).
+#: SQL settings the jobs rely on: a repeated JSON key is accepted and its last
+#: value wins, as in the label documents.
 REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 #: Settings a session built here also gets: adaptive execution coalesces small

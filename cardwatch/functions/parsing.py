@@ -123,3 +123,17 @@ def mcc_group(code, ranges=SECTOR_RANGES, other: str = OTHER_SECTOR) -> Column:
         cond = n.between(lo, hi)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.otherwise(other)
+
+
+def parse_json(text, kind: str):
+    """The JSON value in ``text`` as type ``kind``. Damaged text, and text after the
+    value, are errors; null stays null.
+
+    The parser stops after the first value, so it gets the text as the only item
+    of an array, where anything further shows.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"mode": "FAILFAST"})
+    only = F.transform(F.array(items), lambda found: F.when(F.size(found) <= 1, F.try_element_at(found, F.lit(1)))
+                       .when(found.isNotNull(), F.raise_error(F.lit("text after the JSON value")).cast(kind)))
+    return only[0]

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cardwatch.config import apply_session_defaults
+from cardwatch.functions.parsing import parse_json
 
 LABEL_ENTRY_COLUMNS = [
     ("file_id", "bigint"), ("position", "int"), ("layout", "string"),
@@ -41,15 +42,9 @@ def _variant_text(v):
     return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
 
 
-def _object_map(json_text):
-    return F.try_variant_get(F.try_parse_json(json_text), "$", "map<string,variant>")
-
-
-def _id_text(v):
-    """An id field's value as text: a string unchanged, anything else as JSON."""
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
+def _without_repeats(pairs):
+    """A parsed JSON object in which a repeated key has its first place and last value."""
+    return F.transform_keys(pairs, lambda key, value: key)
 
 
 def read_label_entries(label_files: DataFrame, keep_values: bool = False,
@@ -62,10 +57,9 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
     With ``keep_values`` the label is also kept as a variant column ``label_value``;
     columns named in ``carry`` (such as an arrival time) are passed through.
 
-    Each document is parsed a fixed number of times, never once per entry: an
-    object's keys (distinct, in document order) and its values (a variant map,
-    ordered by key) are aligned by sorting the keys with their positions, so no
-    per-key lookup is needed.
+    Each document is parsed a fixed number of times, never once per entry. Only
+    single values become variants, so a document may be as long as a text can be.
+    A document that is cut off or has text after its JSON value is an error.
     """
     spark = label_files.sparkSession
     apply_session_defaults(spark)
@@ -87,35 +81,17 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
               .when(first_char == "{", "flat")
               .otherwise(not_json))
     docs = docs.withColumn("layout", layout)
-    raw_values = F.map_values(F.from_json("body", "map<string,string>"))
-    docs = docs.withColumn("_first", F.when(F.col("layout") == "wrapped",
-                                            F.try_element_at(raw_values, F.lit(1))))
 
-    unreadable = F.raise_error(F.concat(
-        F.lit("label document "), F.col("file_id").cast("string"),
-        F.lit(" is cut off or too large to parse")))
-
-    # Objects: the ids are the keys of the chosen object, in document order.
-    obj_text = (F.when(F.col("layout") == "wrapped", F.coalesce("_first", unreadable.cast("string")))
-                .when(F.col("layout") == "flat", F.col("body")))
-    docs = (docs.withColumn("_obj", obj_text)
-            .withColumn("_keys", F.array_distinct(F.json_object_keys("_obj")))
-            .withColumn("_keys", F.when(F.col("_obj").isNull() | F.col("_keys").isNotNull(),
-                                        F.col("_keys")).otherwise(not_json))
-            .withColumn("_vals", F.when(F.col("_obj").isNotNull(), F.coalesce(
-                F.map_values(_object_map("_obj")), unreadable.cast("array<variant>")))))
-    by_key = F.array_sort(F.transform(
-        "_keys", lambda k, i: F.struct(k.alias("raw_id"), (i + 1).alias("position"))))
-    object_entries = F.zip_with(
-        by_key, "_vals",
-        lambda p, v: F.struct(p["position"].alias("position"),
-                              p["raw_id"].alias("raw_id"),
-                              v.alias("label_value")))
+    # Objects: each key of the chosen object is an id.
+    root = F.map_values(_without_repeats(parse_json("body", "map<string,string>")))
+    docs = docs.withColumn("_object", F.when(F.col("layout") == "wrapped", F.try_element_at(root, F.lit(1)))
+                           .when(F.col("layout") == "flat", F.col("body")))
+    pairs = F.map_entries(_without_repeats(parse_json("_object", "map<string,variant>")))
+    object_entries = F.transform(pairs, lambda pair, i: F.struct(
+        (i + 1).alias("position"), pair["key"].alias("raw_id"), pair["value"].alias("label_value")))
 
     # Arrays of records: fields are chosen once per document, in first-seen order.
-    records = F.from_json("body", "array<string>")
-    docs = docs.withColumn("_records", F.when(F.col("layout") == "records",
-                                              F.coalesce(records, not_json.cast("array<string>"))))
+    docs = docs.withColumn("_records", F.when(F.col("layout") == "records", parse_json("body", "array<string>")))
     fields = F.array_distinct(F.flatten(F.transform(
         "_records",
         lambda r: F.coalesce(F.json_object_keys(r), F.array().cast("array<string>")))))
@@ -128,16 +104,17 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
         F.try_element_at("_fields", F.lit(2)))
     docs = docs.withColumn("_id_field", id_field).withColumn("_label_field", label_field)
 
-    # each record is parsed once into a map, then its two fields are read
-    docs = docs.withColumn("_record_maps", F.transform("_records", _object_map))
 
-    def record_entry(values, i):
+    def record_entry(record, i):
+        # an id is kept as text, so that 12.0 isn't turned into 12
+        texts = _without_repeats(F.from_json(record, "map<string,string>"))
+        values = _without_repeats(F.from_json(record, "map<string,variant>"))
         return F.struct(
             (i + 1).alias("position"),
-            _id_text(F.try_element_at(values, F.col("_id_field"))).alias("raw_id"),
+            F.try_element_at(texts, F.col("_id_field")).alias("raw_id"),
             F.try_element_at(values, F.col("_label_field")).alias("label_value"))
 
-    record_entries = F.transform("_record_maps", record_entry)
+    record_entries = F.transform("_records", record_entry)
     entries = F.when(F.col("layout") == "records", record_entries).otherwise(object_entries)
     flat = (docs.select("file_id", *carry, "layout", F.inline(entries))
             .withColumn("raw_label", _variant_text(F.col("label_value"))))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning
 from cardwatch.sources import read_label_entries
@@ -26,7 +27,7 @@ def test_entries_per_layout(spark):
         (1, 3, "wrapped", "x", "[1]"), (1, 4, "wrapped", "n", None),
         (2, 1, "flat", "7", "true"), (2, 2, "flat", "5.0", '"2"'), (2, 3, "flat", "abc", "0"),
         (2, 4, "flat", "", '"Yes"'),
-        (3, 1, "records", "5", '"1"'), (3, 2, "records", "6", "0"), (3, 3, "records", "7", None),
+        (3, 1, "records", "5", '"1"'), (3, 2, "records", "6", "0"), (3, 3, "records", "7.0", None),
         (3, 4, "records", "11", "true"),
         (5, 1, "records", "8", '"yes"'),
     ]
@@ -57,3 +58,23 @@ def test_real_label_files_parse(spark, medium_dir):
     assert layouts == {"wrapped", "flat", "records"}
     labels = cleaning.clean_labels(files)
     assert labels.count() == labels.select("transaction_id").distinct().count() > 0
+
+
+@pytest.mark.parametrize("body", [
+    '{"1": "Yes", "2":', '{"target": {"1": "Yes", "2":', '[{"id": 1, "fraud": "Yes"}, {"id":',
+    '{"1": "Yes"} {"3": "Yes"}', '{"target": {"1": "Yes"}} x', '[{"id": 1, "fraud": 0}] [{"id": 2, "fraud": 0}]',
+    '{"1": "Yes"}, {"3": "Yes"}'])
+def test_damaged_documents_are_errors(spark, body):
+    # documents cut off or run together on purpose
+    with pytest.raises(Exception, match="MALFORMED_RECORD|text after the JSON value"):
+        read_label_entries(_files(spark, [(1, body)])).collect()
+
+
+@pytest.mark.parametrize("start, end", [("{", "}"), ('{"target": {', "}}")])
+def test_documents_beyond_the_size_of_a_variant(spark, start, end):
+    label = F.concat(F.lit('": "'), F.repeat(F.lit("x"), 15_000_000), F.lit('"'))
+    pairs = F.transform(F.sequence(F.lit(1), F.lit(10)), lambda i: F.concat(F.lit('"'), i.cast("string"), label))
+    files = spark.range(1).select(F.lit(1).cast("bigint").alias("file_id"), F.concat(
+        F.lit(start), F.array_join(pairs, ","), F.lit(end)).alias("body"))
+    got = read_label_entries(files).select("raw_id").collect()
+    assert [r.raw_id for r in got] == [str(i) for i in range(1, 11)]
