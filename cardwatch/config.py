@@ -132,6 +132,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/cardwatch/{name}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, name: str) -> str:
+    """The folder below which all runs of job ``name`` write, the same for every
+    session with the same ``spark.checkpoint.dir``; :func:`latest_run` finds the newest."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/cardwatch/{name}"
+
+
 def new_run_folder(base: str) -> str:
     """A folder name below ``base`` for one run of a writing job.
 

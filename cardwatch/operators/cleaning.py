@@ -49,13 +49,24 @@ def first_failure(rules) -> F.Column:
 
 def _assess(rejects, keys, order, df: DataFrame) -> DataFrame:
     """Add ``outcome``: the first failed rule, else kept / duplicate by key."""
-    df = df.withColumn("_reject", first_failure(rejects))
-    valid = df.where(F.col("_reject").isNull()).select(*keys, *order)
-    marked = mark_first(valid, keys, order, flag="_first").select(*order, "_first")
-    out = df.join(marked, on=order, how="left")
+    df = mark_first(df.withColumn("_reject", first_failure(rejects)), keys, order,
+                    flag="_first", among=F.col("_reject").isNull())
     outcome = F.coalesce(
         F.col("_reject"), F.when(F.col("_first"), F.lit(KEPT)).otherwise(F.lit(DUPLICATE)))
-    return out.withColumn("outcome", outcome).drop("_reject", "_first")
+    return df.withColumn("outcome", outcome).drop("_reject", "_first")
+
+
+def _count_outcomes(rejects, keys, df: DataFrame) -> DataFrame:
+    """``outcome, n_rows``: rows per outcome from one scan. Of each key's valid rows
+    one is kept and the others are duplicates, whichever comes first."""
+    assessed = df.select(first_failure(rejects).alias("_reject"), *keys)
+    key = F.when(F.col("_reject").isNull(), F.struct(*keys))
+    per_key = assessed.groupBy("_reject", key.alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    sums = per_key.groupBy("_reject").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("keys"))
+    row = lambda name, n: F.struct(name.alias("outcome"), n.alias("n_rows"))
+    rows = F.when(F.col("_reject").isNotNull(), F.array(row(F.col("_reject"), F.col("n")))).otherwise(
+        F.array(row(F.lit(KEPT), F.col("keys")), row(F.lit(DUPLICATE), F.col("n") - F.col("keys"))))
+    return sums.select(F.inline(rows)).where(F.col("n_rows") > 0)
 
 
 # ---------------------------------------------------------------- transactions
@@ -78,6 +89,11 @@ def transaction_outcomes(raw: DataFrame) -> DataFrame:
     return _assess(transaction_rules(raw), ["id"], ["row_seq"], raw)
 
 
+def count_transaction_outcomes(raw: DataFrame) -> DataFrame:
+    """Raw transactions per outcome: ``outcome, n_rows``."""
+    return _count_outcomes(transaction_rules(raw), ["id"], raw)
+
+
 def typed_transactions(df: DataFrame) -> DataFrame:
     extra = [c for c in df.columns if c not in names(CLEAN_TRANSACTION_COLUMNS)]
     cols = []
@@ -185,12 +201,11 @@ def parsed_labels(label_files: DataFrame, carry=()) -> DataFrame:
         parse_label_value("label_value").alias("is_fraud"), *carry)
 
 
-def label_outcomes(label_files: DataFrame) -> DataFrame:
-    """Every parsed label entry with its ``outcome`` (see ``LABEL_OUTCOMES``)."""
+def label_outcomes(entries: DataFrame) -> DataFrame:
+    """Every entry of :func:`parsed_labels` with its ``outcome`` (see ``LABEL_OUTCOMES``)."""
     rules = [("invalid_id", F.col("transaction_id").isNull()),
              ("invalid_label", F.col("is_fraud").isNull())]
-    return _assess(rules, ["transaction_id"], ["file_id", "position"],
-                  parsed_labels(label_files))
+    return _assess(rules, ["transaction_id"], ["file_id", "position"], entries)
 
 
 def clean_labels(label_files: DataFrame) -> DataFrame:

@@ -31,19 +31,17 @@ def first_rows(df: DataFrame, keys, order) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def mark_first(df: DataFrame, keys, order, flag: str = "is_first") -> DataFrame:
-    """Every row of ``df`` plus boolean ``flag``: whether it is the first of its key.
+def mark_first(df: DataFrame, keys, order, flag: str = "is_first", among=None) -> DataFrame:
+    """Every row of ``df`` plus boolean ``flag``: whether it is the first of its key
+    (of the key's rows that meet the condition ``among``, if given).
 
     Only the key and order columns are aggregated; the flag is joined back on the
     order columns, which identify a row, so the join has no hot key either.
     """
     keys, order = _as_list(keys), _as_list(order)
-    if len(order) == 1:
-        firsts = df.groupBy(*keys).agg(F.min(order[0]).alias(order[0]))
-    else:
-        firsts = (df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_o"))
-                  .select(*[F.col(f"_o.{c}").alias(c) for c in order]))
-    firsts = firsts.select(*order).withColumn(flag, F.lit(True))
+    candidates = df if among is None else df.where(among)
+    firsts = (candidates.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_o"))
+              .select("_o.*").withColumn(flag, F.lit(True)))
     marked = df.join(firsts, on=order, how="left")
     return marked.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))) \
         .select(*df.columns, flag)

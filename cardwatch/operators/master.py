@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cardwatch.functions import OTHER_SECTOR, UNKNOWN_DESCRIPTION
-from cardwatch.operators.joins import small_side
-from cardwatch.schemas import CLEAN_TRANSACTION_COLUMNS, names
+from cardwatch.operators.joins import lookup_join, small_side
+from cardwatch.schemas import CLEAN_CARD_COLUMNS, CLEAN_TRANSACTION_COLUMNS, names
 
 #: Catalogues are a few hundred codes; broadcast them up to this many rows.
 MCC_BROADCAST_ROWS = 100_000
@@ -56,17 +56,13 @@ def attach_mcc(txn: DataFrame, mcc: DataFrame | None) -> DataFrame:
 def attach_card_columns(txn: DataFrame, cards: DataFrame | None,
                         columns=("card_type",)) -> DataFrame:
     """Add card columns of the clean card whose id equals ``card_id`` (null when
-    there is none). Adaptive execution broadcasts the card side when it is small
-    and splits a hot card's partition when it is not."""
+    there is none). The payments of a hot card are spread over several tasks."""
     columns = list(columns)
     if cards is None:
-        out = txn
-        for c in columns:
-            out = out.withColumn(c, F.lit(None).cast("string"))
-        return out
+        kinds = dict(CLEAN_CARD_COLUMNS)
+        return txn.withColumns({c: F.lit(None).cast(kinds[c]) for c in columns})
     side = cards.select(F.col("id").alias("_card_id"), *columns)
-    out = txn.join(side, txn["card_id"] == side["_card_id"], "left")
-    return out.drop("_card_id")
+    return lookup_join(txn, side, "card_id", "_card_id", row_id="id")
 
 
 def build_master(txn: DataFrame, labels: DataFrame | None = None,

@@ -6,6 +6,8 @@ cleaning, enrichment and aggregation all stay one lazy plan per call.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.config import new_run_folder, work_folder
@@ -68,21 +70,17 @@ def label_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw transaction rows read, and rows per outcome (each row takes its first failed rule) with their share."""
-    assessed = cleaning.transaction_outcomes(inputs.raw(spark, data_dir, "transactions_raw"))
-    return quality.outcome_audit(assessed.select("outcome"), with_read=True)
+    counts = cleaning.count_transaction_outcomes(inputs.raw(spark, data_dir, "transactions_raw"))
+    return quality.outcome_audit(counts, with_read=True)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw transaction, card and user row that cleaning rejects, with the
-    first rule it fails."""
-    parts = []
-    for table, source, assess in (("transactions", "transactions_raw", cleaning.transaction_outcomes),
-                                 ("cards", "cards_raw", cleaning.card_outcomes),
-                                 ("users", "users_raw", cleaning.user_outcomes)):
-        assessed = assess(inputs.raw(spark, data_dir, source))
-        parts.append(assessed.where(F.col("outcome") != cleaning.KEPT).select(
-            F.lit(table).alias("table"), "row_seq", F.col("outcome").alias("reason")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Write every raw transaction, card and user row that cleaning rejects to a new
+    quarantine folder; return where each comes from and the first rule it fails."""
+    folder = jobs.write_quarantine(spark, data_dir)
+    parts = [spark.read.parquet(f"{folder}/{table}").select(F.lit(table).alias("table"), "row_seq", "reason")
+             for table in jobs.QUARANTINED]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def prepare_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.operators.risk import severity
-from cardwatch.streaming.state import write_batch_once
-from cardwatch.streaming.transactions import latest_rows
+from cardwatch.streaming.state import latest_rows, write_batch
 
 
 def alert_updates(scores_stream: DataFrame, master_static: DataFrame, model_id: int,
@@ -43,11 +42,11 @@ def run_alert_stream(spark: SparkSession, landing_dir: str, master_static: DataF
             "transaction_id", F.lit(model_id).cast("bigint").alias("model_id"), "fraud_score",
             "client_id", "amount", F.lit("open").alias("status"),
             severity(F.col("fraud_score")).alias("severity"))
-        write_batch_once(rows, f"{alert_dir}/batch_id={batch_id}")
+        write_batch(rows, alert_dir, batch_id)
 
     query = (updates.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return latest_rows(spark.read.parquet(alert_dir), "transaction_id")
+    return latest_rows(spark, alert_dir, "transaction_id")

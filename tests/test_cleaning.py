@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cardwatch.operators import cleaning
+from cardwatch.operators import cleaning, quality
 from cardwatch.operators.dedup import first_rows, mark_first
 
 TXN_SCHEMA = ("row_seq bigint, id bigint, date string, client_id bigint, card_id bigint, "
@@ -97,3 +97,14 @@ def test_audit_adds_up_on_odd_tables(spark, data_root):
     assert sum(counts.values()) == raw.count()
     clean = cleaning.clean_transactions(raw)
     assert counts["kept"] == clean.count() == clean.select("id").distinct().count()
+
+
+def test_audit_counts_outcomes_in_one_scan_and_reports_an_empty_table(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/transactions_raw.parquet")
+    counts = cleaning.count_transaction_outcomes(raw)
+    expected = cleaning.transaction_outcomes(raw).groupBy("outcome").count()
+    assert {tuple(r) for r in counts.collect()} == {tuple(r) for r in expected.collect()}
+    audit = quality.outcome_audit(counts, with_read=True)
+    assert audit._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    empty = quality.outcome_audit(cleaning.count_transaction_outcomes(raw.limit(0)), with_read=True)
+    assert [(r.outcome, r.n_rows) for r in empty.collect()] == [("read", 0)]

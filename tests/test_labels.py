@@ -39,7 +39,7 @@ def test_clean_labels_first_valid_entry_wins(spark):
     # id 5 first appears in file 2 as key "5.0" with the text "2", which is false
     assert got == {11: False, 3: True, 7: True, 5: False, 6: False, 8: True}
     outcomes = sorted((r.file_id, r.position, r.outcome)
-                      for r in cleaning.label_outcomes(_files(spark, DOCS)).collect())
+                      for r in cleaning.label_outcomes(cleaning.parsed_labels(_files(spark, DOCS))).collect())
     assert (1, 3, "invalid_id") in outcomes and (1, 4, "invalid_id") in outcomes
     assert (3, 3, "invalid_label") in outcomes and (3, 4, "duplicate") in outcomes
     assert (3, 1, "duplicate") in outcomes
