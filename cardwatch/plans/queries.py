@@ -279,6 +279,11 @@ def transaction_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
                                           inputs.cards(spark, data_dir))
 
 
+def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction: how often and for how much its card was used in the hour and the day before."""
+    return risk.card_velocity(inputs.transactions(spark, data_dir))
+
+
 # -------------------------------------------------------------- cards, users
 
 def card_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

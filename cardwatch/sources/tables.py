@@ -13,12 +13,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(found))
+
+
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether ``<data_dir>/<name>.parquet`` exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return path_exists(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = True,
