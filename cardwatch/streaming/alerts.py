@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.operators.risk import severity
-from cardwatch.streaming.state import latest_rows, write_batch
+from cardwatch.streaming.state import keep_state_on_disk, latest_rows, write_batch
 
 
 def alert_updates(scores_stream: DataFrame, master_static: DataFrame, model_id: int,
@@ -32,6 +32,7 @@ def run_alert_stream(spark: SparkSession, landing_dir: str, master_static: DataF
                      alert_dir: str, checkpoint: str, model_id: int, threshold: float,
                      files_per_batch: int = 1) -> DataFrame:
     """Process every score file that has arrived and stop; returns the alerts."""
+    keep_state_on_disk(spark)
     schema = spark.read.parquet(landing_dir).schema
     scores = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
