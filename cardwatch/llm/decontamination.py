@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cardwatch.llm.storage import stored, without_ids
+from cardwatch.llm.storage import stored, without_keys
 from cardwatch.operators.joins import small_side
 
 WINDOW_WORDS = 10
@@ -70,7 +70,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
     occurrence), ``hits`` (sorted distinct start and end words, from 0, end
     exclusive) and ``items`` (sorted distinct ids of the items found, as text).
     Null and empty texts have no words. Rows that share an id are reported as one,
-    with the most words of any. Other columns are ignored.
+    with the most words of any; each row without an id is reported on its own. Other
+    columns are ignored.
     """
     windows = stored(benchmark_windows(items, item_id_col, item_text_col))
     edges, hashes = _hash_table(windows, "edges"), _hash_table(windows, "hash")
@@ -84,14 +85,17 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
 
     spelled = [matching(length) for length in lengths]
     found = F.concat(*spelled) if spelled else F.lit(None).cast("array<struct<start:int,end:int,window:string>>")
-    scanned = (docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
-               .withColumn("lower", F.transform("words", F.lower))
-               .select("id", F.size("words").alias("n_words"), F.explode_outer(found).alias("found"))
-               .select("id", "n_words", "found.*"))
+    # stored, so that the numbers of rows without an id stay the same when a task is repeated
+    scanned = (stored(docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
+                      .withColumn("lower", F.transform("words", F.lower))
+                      .select("id", F.size("words").alias("n_words"), found.alias("found"))
+                      .withColumn("nameless", F.when(F.col("id").isNull(), F.monotonically_increasing_id())))
+               .select("id", "nameless", "n_words", F.explode_outer("found").alias("found"))
+               .select("id", "nameless", "n_words", "found.*"))
     passages = small_side(windows.groupBy("window").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")),
                           BROADCAST_WINDOWS)
     hit = F.when(F.col("items").isNotNull(), F.struct("start", "end"))
-    per_document = (scanned.join(passages, "window", "left").groupBy("id")
+    per_document = (scanned.join(passages, "window", "left").groupBy("id", "nameless")
                     .agg(F.max("n_words").cast("long").alias("n_words"), F.sort_array(F.collect_set(hit)).alias("hits"),
                          F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
     return per_document.select(F.col("id").alias(id_col), "n_words", _covered(F.col("hits")).alias("n_hit"), "hits", "items")
@@ -120,6 +124,11 @@ def _covered(hits: Column) -> Column:
     return F.aggregate(hits, start, step, lambda done: done["words"])
 
 
-def without_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without any passage of a benchmark item."""
-    return without_ids(docs, id_col, find_benchmark_text(docs, items, id_col, text_col).where("n_hit > 0").select(id_col))
+def without_benchmark_text(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any passage of a benchmark item.
+
+    Each row is judged by its own text, which its digest stands for, whatever its id.
+    """
+    digest = lambda: F.sha2(F.col(text_col), 256)
+    found = find_benchmark_text(docs.select(digest().alias("digest"), F.col(text_col).alias("text")), items, "digest")
+    return without_keys(docs, digest(), found.where("n_hit > 0").select("digest"))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.storage import stored, without_ids
+from cardwatch.llm.storage import stored, without_keys
 from cardwatch.llm.word_hashes import mix, shingle_sets
 
 REGISTERS = 256
@@ -79,8 +79,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` less all but the smallest id of each group of near-duplicates."""
-    return without_ids(docs, id_col, near_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col))
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id, and rows that share one, are compared like any others.
+    """
+    # stored, so that a row has the same number in every pass over the texts
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = stored(near_duplicates(numbered, "_row", text_col).select("_row", "component_id")
+                    .join(numbered.select("_row", F.col(id_col).alias("id")), "_row"))
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")).select("first._row")
+    return without_keys(numbered, numbered["_row"], groups.join(first, "_row", "left_anti").select("_row")).drop("_row")
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cardwatch.config import checkpoint_root
 from cardwatch.operators.joins import small_side
@@ -21,10 +21,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id isn't in the only column of ``ids``; null ids stay.
+def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` isn't in the only column of ``keys``; null keys stay.
 
-    Few ids are broadcast, so that texts aren't shuffled; more are joined by a shuffle.
+    Few keys are broadcast, so that texts aren't shuffled; more are joined by a shuffle.
     """
-    dropped = small_side(stored(ids.toDF("dropped_id").distinct()))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    dropped = small_side(stored(keys.toDF("dropped_key").distinct()))
+    return docs.join(dropped, key == dropped["dropped_key"], "left_anti")

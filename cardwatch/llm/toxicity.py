@@ -17,7 +17,7 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from cardwatch.llm.storage import stored, without_ids
+from cardwatch.llm.storage import stored
 from cardwatch.llm.word_hashes import _LOWER, mix, text_pieces
 
 LENGTHS = (3, 4, 5)
@@ -101,6 +101,20 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     return ToxicityModel(weights, float(fitted.intercept))
 
 
+def _scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    """The likelihood that each text is toxic."""
+    weighed, found = model.weights != 0, []
+    for first, stop, data, offsets in text_pieces(texts):
+        present = []
+        for gram, owner in _ngrams(data, offsets):
+            counts = weighed[gram]
+            present.append(owner[counts] << FEATURE_BITS | gram[counts])
+        present = np.unique(np.concatenate(present))
+        sums = np.bincount(present >> FEATURE_BITS, weights=model.weights[present & ((1 << FEATURE_BITS) - 1)], minlength=stop - first)
+        found.append(1 / (1 + np.exp(-np.clip(sums + model.constant, -500, 500))))
+    return np.concatenate(found or [np.zeros(0)])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``score``, the likelihood (0 to 1) that each whole text is toxic.
 
@@ -110,19 +124,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches):
-        weights, constant = shared.value.weights, shared.value.constant
-        weighed = weights != 0
         for batch in batches:
-            found = []
-            for first, stop, data, offsets in text_pieces(batch.column(1)):
-                present = []
-                for gram, owner in _ngrams(data, offsets):
-                    counts = weighed[gram]
-                    present.append(owner[counts] << FEATURE_BITS | gram[counts])
-                present = np.unique(np.concatenate(present))
-                sums = np.bincount(present >> FEATURE_BITS, weights=weights[present & ((1 << FEATURE_BITS) - 1)], minlength=stop - first)
-                found.append(1 / (1 + np.exp(-np.clip(sums + constant, -500, 500))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found or [np.zeros(0)]))], [id_col, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(shared.value, batch.column(1)))], [id_col, "score"])
 
     schema = T.StructType([docs.schema[id_col], T.StructField("score", T.DoubleType())])
     return docs.select(id_col, text_col).mapInArrow(scores, schema)
@@ -130,6 +133,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 def without_toxic_text(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold`` under a model learnt from ``labels``."""
-    scored = score_toxicity(docs, learn_toxicity(docs, labels, id_col, text_col), id_col, text_col)
-    return without_ids(docs, id_col, scored.where(F.col("score") >= threshold).select(id_col))
+    """The rows of ``docs`` that score below ``threshold`` under a model learnt from ``labels``.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(learn_toxicity(docs, labels, id_col, text_col))
+    place = docs.columns.index(text_col)
+
+    def clean(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(shared.value, batch.column(place)) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
