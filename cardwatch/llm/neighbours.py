@@ -4,7 +4,7 @@ Each tree halves the space again and again, by hyperplanes between two random
 vectors. The trees are grown on a bounded sample, then every vector is put into
 one leaf of each tree. A query walks all trees through one priority queue, which
 always opens the branch that lies closest to the query, until enough leaves are
-open. The vectors in those leaves are ranked by their exact cosine.
+open and hold enough vectors; empty leaves don't count. The vectors in those leaves are ranked by their exact cosine.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ TREES = 12
 DEPTH = 7
 #: Vectors that the trees are grown on (those with the lowest hash of their id).
 SAMPLE = 20_000
-#: Leaves that a query opens, of the TREES * 2**DEPTH in the forest.
+#: Leaves with vectors that a query opens at least, of the TREES * 2**DEPTH in the forest.
 OPENED = 200
+#: Distinct vectors that these leaves hold at least, for each neighbour wanted; if there are fewer, all are compared.
+COMPARED = 10
 #: Vectors of one leaf that a task compares with the leaf's queries.
 BLOCK_ROWS = 20_000
 
@@ -46,15 +48,22 @@ class Forest:
             found[:, tree] = node - len(offsets)
         return found
 
-    def opened(self, vector: np.ndarray, most: int) -> list[tuple[int, int]]:
-        """The ``most`` (tree, leaf) pairs closest to a query, over all trees."""
+    def opened(self, vector: np.ndarray, held: list[list[int]], least: int) -> list[tuple[int, int]]:
+        """The (tree, leaf) pairs closest to a query, over all trees: ``OPENED`` that hold vectors, and
+        more until those of one tree, which share none, hold ``least``.
+
+        ``held`` has the number of vectors in each leaf of each tree.
+        """
         margins = self.normals @ vector - self.offsets
         inner = margins.shape[1]
         queue, found = [(0.0, tree, 0) for tree in range(len(margins))], []
-        while queue and len(found) < most:
+        distinct = [0] * len(margins)
+        while queue and (len(found) < OPENED or max(distinct) < least):
             far, tree, node = heappop(queue)
             if node >= inner:
-                found.append((tree, node - inner))
+                if held[tree][node - inner]:
+                    found.append((tree, node - inner))
+                    distinct[tree] += held[tree][node - inner]
                 continue
             margin = margins[tree, node]
             near = 2 * node + 1 + int(margin > 0)
@@ -112,8 +121,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
 
     sample = np.array([r["vector"] for r in nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toLocalIterator()])
     forest = vectors.sparkSession.sparkContext.broadcast(grow_forest(_unit(sample)))
-    placed = stored(_in_leaves(nodes.select("node", "vector"), forest, None))
-    queries = _in_leaves(nodes.join(asked.select("node").distinct(), "node").select("node", "vector"), forest, OPENED)
+    placed = stored(_in_leaves(nodes.select("node", "vector"), forest))
+    held = [[0] * (1 << DEPTH) for _ in range(TREES)]
+    for leaf, count in placed.groupBy("leaf").count().collect():
+        held[leaf >> DEPTH][leaf & ((1 << DEPTH) - 1)] = count
+    queries = _in_leaves(nodes.join(asked.select("node").distinct(), "node").select("node", "vector"), forest, held, COMPARED * (k + 1))
 
     blocks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     rows = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).drop("blocks")
@@ -145,18 +157,18 @@ def _matrix(column) -> np.ndarray:
     return chunks.flatten().to_numpy(zero_copy_only=False).reshape(len(chunks), -1)
 
 
-def _in_leaves(nodes: DataFrame, forest, opened: int | None) -> DataFrame:
-    """Rows of ``nodes`` once per leaf: the leaves they lie in, or the ``opened`` leaves to search for them."""
+def _in_leaves(nodes: DataFrame, forest, held: list[list[int]] | None = None, least: int = 0) -> DataFrame:
+    """Rows of ``nodes`` once per leaf: the leaves they lie in, or with ``held`` the leaves to search for them."""
     def rows(batches):
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
                 units = _unit(_matrix(part.column(1)))
-                if opened is None:
-                    leaves = forest.value.leaves(units) + (np.arange(TREES) << DEPTH)
+                if held is None:
+                    leaves = list(forest.value.leaves(units) + (np.arange(TREES) << DEPTH))
                 else:
-                    leaves = np.array([[tree << DEPTH | leaf for tree, leaf in forest.value.opened(u, opened)] for u in units])
-                take = pa.array(np.repeat(np.arange(len(part)), leaves.shape[1]))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(leaves.ravel().astype(np.int32))],
+                    leaves = [[tree << DEPTH | leaf for tree, leaf in forest.value.opened(u, held, least)] for u in units]
+                take = pa.array(np.repeat(np.arange(len(part)), [len(own) for own in leaves]))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(np.concatenate(leaves).astype(np.int32))],
                                                  ["node", "vector", "leaf"])
 
     return nodes.mapInArrow(rows, T.StructType([*nodes.schema.fields, T.StructField("leaf", T.IntegerType())]))
