@@ -3,7 +3,9 @@
 Each source gets a target number of words. A document's whole copies are
 allocated first; the rest of the target is a sample without replacement.
 Documents are ranked by their random odds over their odds of inclusion, and the
-lowest ranks are taken until the words of the sample reach what is left.
+lowest ranks are taken until the words of the sample reach what is left. A weight
+column multiplies a document's odds of inclusion; without one, all documents of a
+source have the same odds, and their order is a plain random one.
 """
 
 from __future__ import annotations
@@ -50,17 +52,23 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
             .select("source", "source_size", "target"))
 
 
-def _rank(key: Column, seed: int) -> Column:
+def _weight(docs: DataFrame, weight_col: str | None) -> Column:
+    """What multiplies a document's odds: 1 without a weight, and never quite 0, so that ranks stay apart."""
+    given = F.lit(1.0) if weight_col is None else F.coalesce(docs[weight_col].cast("double"), F.lit(1.0))
+    return F.greatest(given, F.lit(1e-6))
+
+
+def _rank(key: Column, weight: Column, seed: int) -> Column:
     """Random odds over inclusion odds, mapped to 0..1 in the same order."""
     draw = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     chance = F.col("chance")
-    return draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance)
+    return draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance * weight)
 
 
 def mixing_plan(sized: DataFrame, weights: list[float], share: float, most: float, seed: int) -> DataFrame:
     """What each source contributes: whole copies, and the rank up to which one more copy is taken.
 
-    ``sized`` has ``id``, ``source`` and ``size``. Ranks are summed up by bins, and
+    ``sized`` has ``id``, ``source``, ``size`` and ``weight``. Ranks are summed up by bins, and
     only the bin in which a source reaches its target is put in exact order, so a
     source with a third of all rows is never sorted as a whole.
     """
@@ -70,7 +78,7 @@ def mixing_plan(sized: DataFrame, weights: list[float], share: float, most: floa
                   .withColumn("copies", F.floor(ratio)).withColumn("chance", ratio - F.col("copies"))
                   .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")))
     ranked = (sized.join(small_side(plan), sized["source"].eqNullSafe(plan["source"])).drop(sized["source"])
-              .withColumn("rank", _rank(F.col("id"), seed)).withColumn("bin", F.floor(F.col("rank") * BINS)))
+              .withColumn("rank", _rank(F.col("id"), F.col("weight"), seed)).withColumn("bin", F.floor(F.col("rank") * BINS)))
     running = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
     cuts = (ranked.groupBy("source", "rest", "bin").agg(F.sum("size").alias("words"))
             .withColumn("before", running - F.col("words"))
@@ -88,34 +96,37 @@ def mixing_plan(sized: DataFrame, weights: list[float], share: float, most: floa
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2, seed: int = 17) -> DataFrame:
+                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2, seed: int = 17,
+                weight_col: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` (both of the
     document's source) and ``repeats``. A source's taken words differ from its
     target by about half a document at most. Draws depend on ids alone, so reruns
-    agree; rows that share an id share a draw. Other columns are ignored.
+    agree; rows that share an id share a draw. ``weight_col`` makes documents of a
+    source more or less likely (null counts as 1). Other columns are ignored.
     """
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")))
+                               word_count(F.col(text_col)).alias("size"), _weight(docs, weight_col).alias("weight")))
     plan = small_side(stored(mixing_plan(sized, list(weights), share, most, seed)))
     return (sized.join(plan, sized["source"].eqNullSafe(plan["source"]))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", _repeats(F.col("id"), seed).alias("repeats")))
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", _repeats(F.col("id"), F.col("weight"), seed).alias("repeats")))
 
 
-def _repeats(key: Column, seed: int) -> Column:
-    return F.col("copies") + (_rank(key, seed) <= F.col("last_rank")).cast("long")
+def _repeats(key: Column, weight: Column, seed: int) -> Column:
+    return F.col("copies") + (_rank(key, weight, seed) <= F.col("last_rank")).cast("long")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2,
-                    seed: int = 17) -> DataFrame:
+                    seed: int = 17, weight_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` as often as :func:`mix_sources` takes them, without a shuffle of their texts."""
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")))
+                               word_count(F.col(text_col)).alias("size"), _weight(docs, weight_col).alias("weight")))
     plan = stored(mixing_plan(sized, list(weights), share, most, seed))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[source_col].alias("row_source"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[source_col].alias("row_source"),
+                       _weight(docs, weight_col).alias("row_weight"))
     plan = small_side(plan)
-    times = F.array_repeat(F.lit(0), _repeats(F.col(f"row.{id_col}"), seed).cast("int"))
+    times = F.array_repeat(F.lit(0), _repeats(F.col(f"row.{id_col}"), F.col("row_weight"), seed).cast("int"))
     return (rows.join(plan, F.col("row_source").eqNullSafe(plan["source"]))
             .withColumn("copy", F.explode(times)).select("row.*"))
