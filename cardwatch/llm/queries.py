@@ -9,15 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardwatch.llm.chat import chat_digest, format_chats
+from cardwatch.llm.clustering import cluster_vectors
 from cardwatch.llm.decontamination import find_benchmark_text
 from cardwatch.llm.language import identify_languages, learn_languages
 from cardwatch.llm.licenses import find_licenses
 from cardwatch.llm.mixing import mix_sources
 from cardwatch.llm.near_duplicates import near_duplicates
 from cardwatch.llm.neighbours import nearest_neighbours
+from cardwatch.llm.quality import THRESHOLD as LEAST_QUALITY, fails_rules, learn_quality, score_quality
 from cardwatch.llm.secrets import find_secrets
 from cardwatch.llm.sharding import shard_documents
 from cardwatch.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
+from cardwatch.llm.whitening import whiten
+from cardwatch.operators.joins import small_side
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +99,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every vector."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with a digest of its centroid."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    clusters = found.clusters.select("cluster", "cluster_inertia", "inertia",
+                                     F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return (found.assigned.join(F.broadcast(clusters), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document's text, and whether it is worth keeping.
+
+    Documents labelled as good are the trusted texts.
+    """
+    docs = _table(spark, data_dir, "documents")
+    good = _table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    ratios = learn_quality(docs.join(small_side(good), "doc_id", "left_semi"), docs)
+    return (score_quality(docs, ratios).withColumn("base_failed", fails_rules())
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & (F.col("score") >= LEAST_QUALITY)).alias("kept"), "score"))

@@ -26,13 +26,13 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: np.uint64, size: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``size`` (kept up to the piece size)."""
+    """``base ** i`` modulo 2**64 for i below ``size`` (kept up to a few pieces' size)."""
     known = _powers.get(int(base))
     if known is None or len(known) < size:
         known = np.full(max(size, 1 << 16), base, dtype=np.uint64)
         known[0] = 1
         known = np.cumprod(known, dtype=np.uint64)
-        if size <= PIECE_BYTES:
+        if size <= 4 * PIECE_BYTES:
             _powers[int(base)] = known
     return known[:size]
 
@@ -64,28 +64,48 @@ def text_pieces(column: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[tupl
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of a few pieces' length at most, unless a word is longer; each cut is at white space."""
+    start = 0
+    while start < len(data):
+        end = start + 4 * PIECE_BYTES
+        while end < len(data):
+            space = np.flatnonzero(_SPACE[data[end:end + PIECE_BYTES]])
+            if len(space):
+                end += int(space[0])
+                break
+            end += PIECE_BYTES
+        end = min(end, len(data))
+        yield start, end
+        start = end
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of several texts, and where each text's words start.
 
     The second array has one entry more than there are texts. A word's hash is
-    a polynomial in its bytes, taken from sums over the whole piece.
+    a polynomial in its bytes, taken from sums over up to a few pieces at once, so
+    that a very long text takes little more memory than its hashes. With
+    ``fold_case``, A-Z count as a-z.
     """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
-    begins = np.empty(len(data), dtype=bool)
-    begins[0] = True
-    begins[1:] = space[:-1]
-    begins[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(begins & ~space)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values = _LOWER[data].astype(np.uint64) + np.uint64(1)
-    values[space] = 0
-    values *= _power_table(_BASE, len(data))
-    sums = np.add.reduceat(values, starts)
-    sums *= _power_table(_INVERSE, len(data))[starts]
-    return mix(sums), np.searchsorted(starts, offsets)
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for start, end in _cuts(data):
+        part = data[start:end]
+        space = _SPACE[part]
+        begins = np.empty(len(part), dtype=bool)
+        begins[0] = True
+        begins[1:] = space[:-1]
+        begins[offsets[(offsets >= start) & (offsets < end)] - start] = True
+        starts = np.flatnonzero(begins & ~space)
+        if len(starts):
+            values = (_LOWER[part] if fold_case else part).astype(np.uint64) + np.uint64(1)
+            values[space] = 0
+            values *= _power_table(_BASE, len(part))
+            sums = np.add.reduceat(values, starts)
+            sums *= _power_table(_INVERSE, len(part))[starts]
+            hashes.append(mix(sums))
+            places.append(starts + start)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
