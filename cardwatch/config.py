@@ -8,9 +8,9 @@ without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +33,10 @@ SESSION_DEFAULTS = {
 }
 
 
+#: An empty file in the folder of a finished run.
+FINISHED = "_FINISHED"
+
+
 def apply_session_defaults(spark: SparkSession) -> None:
     """Set the SQL options the jobs need on an existing session."""
     for key, value in REQUIRED_SETTINGS.items():
@@ -144,22 +148,34 @@ def new_run_folder(base: str) -> str:
 
     Jobs never replace or delete what is already there: each run writes a new
     folder, named by its start time so the newest run sorts last and supersedes
-    the earlier ones (see :func:`latest_run`).
+    the earlier ones once it is finished (see :func:`finish_run` and :func:`latest_run`).
     """
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path as Hadoop knows it, and the file system it is on."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run folder as complete: the last thing that a writing job does."""
+    marker, fs = _file_system(spark, f"{run}/{FINISHED}")
+    fs.create(marker, True).close()
+
+
 def latest_run(spark: SparkSession, base: str) -> str | None:
-    """The newest run folder below ``base``, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """The newest finished run folder below ``base``, or None. Runs that failed or
+    are still writing don't count."""
+    path, fs = _file_system(spark, base)
     if not fs.exists(path):
         return None
-    runs = sorted(st.getPath().getName() for st in fs.listStatus(path)
-                  if st.isDirectory() and st.getPath().getName().startswith("run-"))
-    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
+    runs = sorted((st.getPath().getName() for st in fs.listStatus(path)
+                   if st.isDirectory() and st.getPath().getName().startswith("run-")), reverse=True)
+    found = (f"{base.rstrip('/')}/{run}" for run in runs)
+    return next((run for run in found if fs.exists(_file_system(spark, f"{run}/{FINISHED}")[0])), None)
 
 
 def local_path(path: str) -> str:

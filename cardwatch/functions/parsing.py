@@ -127,13 +127,33 @@ def mcc_group(code, ranges=SECTOR_RANGES, other: str = OTHER_SECTOR) -> Column:
 
 def parse_json(text, kind: str):
     """The JSON value in ``text`` as type ``kind``. Damaged text, and text after the
-    value, are errors; null stays null.
+    value, are errors; null and blank text give null.
 
-    The parser stops after the first value, so it gets the text as the only item
-    of an array, where anything further shows.
+    The parser stops after the first value, so it gets the text as the first of two
+    items of an array, the second being null: whatever else the text holds, a
+    bracket that closes the array early included, then leaves other items than these.
     """
     text = F.col(text) if isinstance(text, str) else text
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"mode": "FAILFAST"})
-    only = F.transform(F.array(items), lambda found: F.when(F.size(found) <= 1, F.try_element_at(found, F.lit(1)))
+    array = F.when(text.rlike(r"\S"), F.concat(F.lit("["), text, F.lit(",null]")))
+    items = F.from_json(array, f"array<{kind}>", {"mode": "FAILFAST"})
+    only = F.transform(F.array(items), lambda found: F.when((F.size(found) == 2) & found[1].isNull(), found[0])
                        .when(found.isNotNull(), F.raise_error(F.lit("text after the JSON value")).cast(kind)))
     return only[0]
+
+
+#: JSON text as strings and what lies between them, and the numbers that a parser would write otherwise.
+_STRINGS_AND_REST = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++'
+_FRACTION_OR_EXPONENT = r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
+
+
+def has_rewritten_numbers(text: Column) -> Column:
+    """Whether JSON text may hold numbers with a fraction or an exponent."""
+    return text.rlike("[0-9][.eE]")
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with its numbers that have a fraction or an exponent as strings, so that
+    reading them as text gives them as written (``7.10`` rather than ``7.1``)."""
+    parts = F.regexp_extract_all(text, F.lit(_STRINGS_AND_REST), F.lit(0))
+    return F.array_join(F.transform(parts, lambda part: F.when(part.startswith('"'), part)
+                                    .otherwise(F.regexp_replace(part, _FRACTION_OR_EXPONENT, '"$0"'))), "")

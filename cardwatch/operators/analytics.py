@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cardwatch.operators.reuse import computed_once
 from cardwatch.operators.running import running_totals
 from cardwatch.functions import clip_upper, equal_width_bin, percent, safe_ratio
 
@@ -205,10 +206,11 @@ def user_fraud(m: DataFrame) -> DataFrame:
 
 def top_fraud_users(m: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` clients with most frauds (ties by id) with credit score and
-    income. The join runs after the limit, with the k rows broadcast."""
-    top = _ranked(user_fraud(m), [F.desc("n_fraud"), F.asc("client_id")], k)
-    profile = users.select(F.col("id").alias("_uid"), "credit_score", "yearly_income")
-    out = F.broadcast(top).join(profile, F.col("client_id") == F.col("_uid"), "left")
+    income. The k clients are broadcast to the users, then their rows to the ranking."""
+    top = computed_once(_ranked(user_fraud(m), [F.desc("n_fraud"), F.asc("client_id")], k))
+    profile = users.select(F.col("id").alias("_uid"), "credit_score", "yearly_income").join(
+        F.broadcast(top.select(F.col("client_id").alias("_uid"))), "_uid")
+    out = top.join(F.broadcast(profile), F.col("client_id") == F.col("_uid"), "left")
     return out.select("rank", "client_id", "n_fraud", "fraud_amount", "credit_score",
                       "yearly_income")
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.config import new_run_folder, work_folder
-from cardwatch.operators import analytics, cleaning, evaluation, filters, quality, risk
+from cardwatch.operators import analytics, cleaning, drift, evaluation, filters, investigation, places, quality, risk
 from cardwatch.operators import model as fraud_model
 from cardwatch.plans import inputs, jobs
 from cardwatch.plans.dashboard import dashboard_refresh as _dashboard_refresh
@@ -397,18 +397,35 @@ def raise_fraud_alerts(spark: SparkSession, data_dir: str, alert_dir: str | None
     return jobs.append_alerts(fraud_alerts(spark, data_dir, model_id, threshold), alert_dir)
 
 
+# ------------------------------------------------------------- investigation
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards defrauded at the same merchants in the same months, grouped into rings."""
+    return investigation.fraud_rings(inputs.lean_master(spark, data_dir))
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Merchants where cards were used shortly before their first fraud."""
+    return investigation.compromised_merchants(inputs.lean_master(spark, data_dir), days)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and month: how far transactions have moved from the first year's pattern."""
+    return drift.feature_drift(inputs.master(spark, data_dir))
+
+
 # ------------------------------------------------------------------ geography
 
-def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive in-person payments of a card too far apart for the time between them."""
-    return risk.impossible_travel(inputs.transactions(spark, data_dir),
-                                  inputs.users(spark, data_dir))
+def impossible_travel(spark: SparkSession, data_dir: str, max_speed_kmh: float = 900) -> DataFrame:
+    """Payments too far from the card's previous one for the time between them."""
+    return places.impossible_travel(inputs.transactions(spark, data_dir), inputs.raw(spark, data_dir, "merchants"),
+                                    max_speed_kmh)
 
 
 def distance_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance from the card holder's home to the merchant of each in-person payment."""
-    return risk.distance_from_home(inputs.transactions(spark, data_dir),
-                                   inputs.users(spark, data_dir))
+    """Distance from the card holder's home to the merchant of each payment, null for online ones."""
+    return places.distance_from_home(inputs.transactions(spark, data_dir), inputs.users(spark, data_dir),
+                                     inputs.raw(spark, data_dir, "merchants"))
 
 
 # ---------------------------------------------------------------------- model

@@ -174,4 +174,8 @@ master AS (
 scored_pairs AS (
   SELECT s.model_id, s.transaction_id, s.fraud_score AS score, m.is_fraud AS label
   FROM fraud_scores s JOIN master m ON s.transaction_id = m.id
-  WHERE s.fraud_score IS NOT NULL AND NOT isnan(s.fraud_score))
+  WHERE s.fraud_score IS NOT NULL AND NOT isnan(s.fraud_score)),
+features AS (
+  SELECT year, month, (SELECT min(year) FROM master) AS first_year, unnest(['use_chip', 'merchant_state', 'mcc_group', 'card_type', 'amount']) AS feature,
+    unnest([use_chip, merchant_state, mcc_group, card_type, CAST(least(floor(least(amount, 2000) * 60 / 2000) + 1, 60) AS INTEGER)::VARCHAR]) AS value
+  FROM master)

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cardwatch.config import apply_session_defaults
-from cardwatch.functions.parsing import parse_json
+from cardwatch.functions.parsing import has_rewritten_numbers, parse_json, quote_numbers
 
 LABEL_ENTRY_COLUMNS = [
     ("file_id", "bigint"), ("position", "int"), ("layout", "string"),
@@ -92,6 +92,10 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
 
     # Arrays of records: fields are chosen once per document, in first-seen order.
     docs = docs.withColumn("_records", F.when(F.col("layout") == "records", parse_json("body", "array<string>")))
+    # the same records for their ids, which stay as written
+    docs = docs.withColumn("_id_records", F.when((F.col("layout") == "records") & has_rewritten_numbers(F.col("body")),
+                                                 parse_json(quote_numbers(F.col("body")), "array<string>"))
+                           .otherwise(F.col("_records")))
     fields = F.array_distinct(F.flatten(F.transform(
         "_records",
         lambda r: F.coalesce(F.json_object_keys(r), F.array().cast("array<string>")))))
@@ -104,10 +108,8 @@ def read_label_entries(label_files: DataFrame, keep_values: bool = False,
         F.try_element_at("_fields", F.lit(2)))
     docs = docs.withColumn("_id_field", id_field).withColumn("_label_field", label_field)
 
-
     def record_entry(record, i):
-        # an id is kept as text, so that 12.0 isn't turned into 12
-        texts = _without_repeats(F.from_json(record, "map<string,string>"))
+        texts = _without_repeats(F.from_json(F.col("_id_records")[i], "map<string,string>"))
         values = _without_repeats(F.from_json(record, "map<string,variant>"))
         return F.struct(
             (i + 1).alias("position"),

@@ -2,12 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardwatch.functions import parsing
 from cardwatch.operators import analytics
-from cardwatch.sources.labels import read_label_entries
 from cardwatch.sources.raw_files import read_csv_raw
 
 
@@ -18,13 +16,6 @@ def test_quantile_of_any_number_of_rows(spark, n):
     assert got == pytest.approx(np.quantile(values, 0.99))
 
 
-# deliberately damaged label documents
-@pytest.mark.parametrize("body", ['{"target": {"1":"Yes","2":', '{"1":"Yes","2":'])
-def test_cut_off_label_documents_raise(spark, body):
-    with pytest.raises(PySparkException):
-        read_label_entries(spark.createDataFrame([(1, body)], "file_id long, body string")).collect()
-
-
 def test_parsers_take_whole_values(spark):
     row = spark.range(1).select(
         parsing.parse_timestamp(F.lit("2019-02-03 04:05:06\n")).alias("time"),

@@ -42,13 +42,16 @@ def test_scale_settings_grow_with_input():
 
 
 def test_each_run_gets_a_new_folder_and_the_newest_wins(spark, scratch):
-    import time
-    from cardwatch.config import latest_run, new_run_folder
+    from cardwatch.config import finish_run, latest_run, new_run_folder
     assert latest_run(spark, f"{scratch}/none") is None
     first = new_run_folder(f"{scratch}/runs")
     write_table(spark.range(1), first, "parquet")
-    time.sleep(1.1)
+    assert latest_run(spark, f"{scratch}/runs") is None
+    finish_run(spark, first)
     second = new_run_folder(f"{scratch}/runs")
     write_table(spark.range(2), second, "parquet")
-    assert first != second and latest_run(spark, f"{scratch}/runs") == second
+    # the second run hasn't finished yet, as if it had failed half-way
+    assert first < second and latest_run(spark, f"{scratch}/runs") == first
+    finish_run(spark, second)
+    assert latest_run(spark, f"{scratch}/runs") == second
     assert spark.read.parquet(first).count() == 1

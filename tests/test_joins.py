@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cardwatch.config import job_folder, latest_run, new_run_folder
+from cardwatch.config import finish_run, job_folder, latest_run, new_run_folder
 from cardwatch.operators.joins import lookup_join
 from cardwatch.operators.master import attach_card_columns
 
@@ -39,4 +39,5 @@ def test_latest_run_finds_the_newest_run_of_a_job(spark):
     assert base == job_folder(spark, "test_runs")
     run = new_run_folder(base)
     spark.range(1).write.parquet(f"{run}/t")
+    finish_run(spark, run)
     assert latest_run(spark, base).endswith(run.rsplit("/", 1)[1])

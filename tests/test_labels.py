@@ -46,6 +46,17 @@ def test_clean_labels_first_valid_entry_wins(spark):
     assert (2, 2, "kept") in outcomes and (2, 2 + 1, "invalid_id") in outcomes
 
 
+def test_record_ids_stay_as_written(spark):
+    # ids made up for the test; the same number in a text or a label is left alone
+    ids = ["7.10", "1e2", "12345678901234567.25", "-3.0E+1", "8", '"9.50"', "12345678901234567890"]
+    records = ", ".join(f'{{"note": "id 1.50, \\"2.50\\"", "txn_id": {i}, "fraud": 0.50}}' for i in ids)
+    got = read_label_entries(_files(spark, [(1, f"[{records}]")])).orderBy("position").collect()
+    assert [r.raw_id for r in got] == [i.strip('"') for i in ids]
+    assert {r.raw_label for r in got} <= {"0.5", "0.50"}
+    labels = {r.transaction_id: r.is_fraud for r in cleaning.clean_labels(_files(spark, [(1, f"[{records}]")])).collect()}
+    assert labels == {i: True for i in (7, 100, 12345678901234567, -30, 8, 9)}
+
+
 def test_scalar_root_is_an_error(spark):
     with pytest.raises(Exception, match="neither a JSON object nor an array"):
         read_label_entries(_files(spark, [(9, "42")])).collect()
@@ -63,7 +74,7 @@ def test_real_label_files_parse(spark, medium_dir):
 @pytest.mark.parametrize("body", [
     '{"1": "Yes", "2":', '{"target": {"1": "Yes", "2":', '[{"id": 1, "fraud": "Yes"}, {"id":',
     '{"1": "Yes"} {"3": "Yes"}', '{"target": {"1": "Yes"}} x', '[{"id": 1, "fraud": 0}] [{"id": 2, "fraud": 0}]',
-    '{"1": "Yes"}, {"3": "Yes"}'])
+    '{"1": "Yes"}, {"3": "Yes"}', '{"1": "Yes"}] [{"3": "Yes"}', '{"1": "Yes"}}', '{"1": "Yes"}]', '[{"id": 1, "fraud": 0}]] [['])
 def test_damaged_documents_are_errors(spark, body):
     # documents cut off or run together on purpose
     with pytest.raises(Exception, match="MALFORMED_RECORD|text after the JSON value"):
