@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import cleaning
 from cardwatch.operators.master import build_master
+from cardwatch.operators.revisions import labels_known_at
 from cardwatch.schemas import RAW_TRANSACTION_COLUMNS
 from cardwatch.sources import read_table
 
@@ -38,8 +39,8 @@ def mcc_catalog(spark, data_dir) -> DataFrame:
     return cleaning.build_mcc_catalog(raw(spark, data_dir, "mcc_codes"))
 
 
-def master(spark, data_dir, with_mcc: bool = True, with_cards: bool = True) -> DataFrame:
-    """Master over the data folder.
+def master(spark, data_dir, with_mcc: bool = True, with_cards: bool = True, known_at=None) -> DataFrame:
+    """Master over the data folder; with ``known_at`` (a time), only labels received by then count.
 
     Every join of master is a left join on a unique key, so it never changes
     the rows. A job that reads neither the category columns nor the card type
@@ -47,7 +48,8 @@ def master(spark, data_dir, with_mcc: bool = True, with_cards: bool = True) -> D
     same rows without shuffling every transaction by card; the left-out columns
     then hold their defaults.
     """
-    return build_master(transactions(spark, data_dir), labels(spark, data_dir),
+    known = labels(spark, data_dir) if known_at is None else labels_known_at(raw(spark, data_dir, "fraud_label_files"), known_at)
+    return build_master(transactions(spark, data_dir), known,
                         mcc_catalog(spark, data_dir) if with_mcc else None,
                         cards(spark, data_dir) if with_cards else None)
 

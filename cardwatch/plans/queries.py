@@ -6,19 +6,22 @@ cleaning, enrichment and aggregation all stay one lazy plan per call.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.config import new_run_folder, work_folder
-from cardwatch.operators import analytics, cleaning, drift, evaluation, filters, investigation, places, quality, risk
+from cardwatch.operators import analytics, cleaning, drift, evaluation, filters, investigation, places, quality, revisions, risk
 from cardwatch.operators import model as fraud_model
+from cardwatch.operators.master import with_calendar
 from cardwatch.plans import inputs, jobs
 from cardwatch.plans.dashboard import dashboard_refresh as _dashboard_refresh
 from cardwatch.schemas import RAW_TABLES
 from cardwatch.sources import read_label_entries, read_tables
 
 ALL = filters.ALL
+log = logging.getLogger("cardwatch")
 
 
 def _filtered(spark, data_dir, start=None, end=None, card_type=ALL, mcc_group=ALL,
@@ -414,6 +417,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(inputs.master(spark, data_dir))
 
 
+def fraud_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's fraud figures as they were known after every delivery of labels."""
+    txn = inputs.transactions(spark, data_dir)
+    return revisions.fraud_revisions(with_calendar(txn), inputs.raw(spark, data_dir, "fraud_label_files"))
+
+
 # ------------------------------------------------------------------ geography
 
 def impossible_travel(spark: SparkSession, data_dir: str, max_speed_kmh: float = 900) -> DataFrame:
@@ -448,6 +457,22 @@ def train_fraud_model(spark: SparkSession, data_dir: str, model_dir: str | None
     return scored.select(F.col("id").alias("transaction_id"), "fraud_score", "is_fraud")
 
 
+def backtest_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled transactions of each year, scored by a model trained on the years
+    before; the area under each year's ROC curve is logged."""
+    scored = fraud_model.backtest(_features(spark, data_dir).where(F.col("is_labeled")))
+    for area in backtest_areas(scored).orderBy("test_year").collect():
+        log.info("year %s: area under the ROC curve %s", area["test_year"], area["roc_auc"])
+    return scored
+
+
+def backtest_areas(scored: DataFrame) -> DataFrame:
+    """``test_year, roc_auc`` of what :func:`backtest_fraud_model` returns."""
+    pairs = scored.where(F.col("fraud_score").isNotNull()).select(
+        F.col("test_year").alias("model_id"), F.col("fraud_score").alias("score"), F.col("is_fraud").alias("label"))
+    return evaluation.roc_auc(pairs).withColumnRenamed("model_id", "test_year")
+
+
 def score_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the model as :func:`train_fraud_model` does, score every master
     row, and write the predictions with the model version and time."""
