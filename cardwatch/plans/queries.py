@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.config import new_run_folder, work_folder
-from cardwatch.operators import analytics, cleaning, drift, evaluation, filters, investigation, places, quality, revisions, risk
+from cardwatch.operators import analytics, cleaning, drift, evaluation, filters, investigation, places, quality, revisions, risk, summaries
 from cardwatch.operators import model as fraud_model
 from cardwatch.operators.master import with_calendar
 from cardwatch.plans import inputs, jobs
@@ -423,6 +423,13 @@ def fraud_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.fraud_revisions(with_calendar(txn), inputs.raw(spark, data_dir, "fraud_label_files"))
 
 
+def rolling_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Active clients and high amounts over the last twelve months, per month, card type
+    and sector. Monthly summaries are written first, and everything is answered from them."""
+    folder = jobs.write_summaries(inputs.master(spark, data_dir), out_dir)
+    return summaries.rolling_selections(spark.read.parquet(folder))
+
+
 # ------------------------------------------------------------------ geography
 
 def impossible_travel(spark: SparkSession, data_dir: str, max_speed_kmh: float = 900) -> DataFrame:
