@@ -7,6 +7,8 @@
   aggregations.
 * :mod:`cardwatch.streaming.labels` - fraud label documents merged into the
   clean label table as they arrive; the first label per transaction stays.
+* :mod:`cardwatch.streaming.panels` - the dashboard's monthly figures, changed by
+  new transactions and by fraud labels that arrive before or after them.
 * :mod:`cardwatch.streaming.alerts` - model scores raising one alert per
   transaction, upgraded in place when a higher score arrives.
 
