@@ -68,8 +68,12 @@ def _slot(hashes: np.ndarray, nth: int) -> np.ndarray:
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
     """Fit filters on up to ``TRAINING_TEXTS`` texts of each non-null value of ``lang_col``."""
     known = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = small_side(known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= TRAINING_TEXTS).drop("nth"))
+    # few of a frequent language's texts have a hash low enough to be among the chosen; only those are ranked
+    place = (F.shiftrightunsigned(F.xxhash64("id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    upto = known.groupBy("lang").agg((F.lit(4.0 * TRAINING_TEXTS) / F.count("*")).alias("upto"))
+    known = known.withColumn("place", place).join(small_side(upto), "lang").where(F.col("place") < F.col("upto")).select("id", "lang", "place")
+    order = Window.partitionBy("lang").orderBy("place", "id")
+    chosen = small_side(known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= TRAINING_TEXTS).drop("nth", "place"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("lang", "text")
 
     def counts(batches):

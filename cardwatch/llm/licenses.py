@@ -4,7 +4,7 @@ Every template has windows of twice its length, each starting one template lengt
 after the last, so an occurrence lies in one of them as a whole. Windows are only
 cut around words without which no template can match. Windows and templates that
 share a minimum hash are compared: the share of the template's five-word shingles
-that the window holds decides.
+that the window holds decides. A shorter notice is one shingle as a whole.
 
 Notices of related licences differ in a word or two. A match therefore needs the
 template's version numbers and whatever tells it from similar notices of other
@@ -63,8 +63,7 @@ _BSD_CONDITIONS = (
     "materials provided with the distribution. ")
 _BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
 
-#: Notices by which files and pages state their licence.
-TEMPLATES = {
+_NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.", "under the Apache License, Version 2.0",
         "under the Apache License 2.0", "under the Apache 2.0 license", "under the terms of the Apache License 2.0",
@@ -117,31 +116,37 @@ TEMPLATES = {
 }
 
 
+#: Notices by which files and pages state their licence. All names but BSD are SPDX identifiers, which take one line.
+TEMPLATES = {"BSD": _NOTICES["BSD"], **{name: [*_NOTICES.get(name, []), f"SPDX-License-Identifier: {name}"]
+                                        for name in [*_NOTICES, "MIT-0"] if name != "BSD"}}
+
+
 def words_of(text: Column) -> Column:
     """Runs of letters and digits in lower case."""
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def shingles_of(words: Column) -> Column:
-    """The five-word shingles of an array of words, in order; none if it is shorter."""
-    starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1))
+def shingles_of(words: Column, width: Column) -> Column:
+    """The shingles of ``width`` words of an array of words, in order; none if it is shorter."""
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1))
     return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
-                       lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " "))
+                       lambda i: F.array_join(F.slice(words, i, width), " "))
 
 
 def hashes_needed(template_words: int) -> int:
     """Minimum hashes after which a window that holds a template is missed with a chance of ``MISSED``."""
-    own = template_words - SHINGLE_WORDS + 1
-    window = 2 * template_words - SHINGLE_WORDS + 1
+    width = min(template_words, SHINGLE_WORDS)
+    own = template_words - width + 1
+    window = 2 * template_words - width + 1
     held = ceil(LEAST_HELD * own)
     return ceil(log(MISSED) / log(1 - held / (window + own - held)))
 
 
 def _notice_shingles(notice: str) -> list[tuple[str, ...]]:
     words = re.findall(r"[^\W_]+", notice.lower())
-    if len(words) < SHINGLE_WORDS:
-        raise ValueError(f"a notice needs {SHINGLE_WORDS} words at least: {notice!r}")
-    return [tuple(words[i:i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)]
+    if not words:
+        raise ValueError(f"a notice needs a word: {notice!r}")
+    return [tuple(words[i:i + SHINGLE_WORDS]) for i in range(max(len(words) - SHINGLE_WORDS, 0) + 1)]
 
 
 def anchors_of(templates: dict[str, list[str]]) -> list[str]:
@@ -171,7 +176,7 @@ def known_notices(templates: dict[str, list[str]]) -> list[dict]:
             shared = set(own) & set(theirs)
             if other != name and len(shared) >= LEAST_HELD * len(set(own)):
                 telling |= {tuple(run) for known, run in groupby(own, shared.__contains__) if not known}
-        found.append({"nth_notice": nth, "license": name, "length": len(own) + SHINGLE_WORDS - 1,
+        found.append({"nth_notice": nth, "license": name, "length": len(own) + len(own[0]) - 1,
                       "own": [" ".join(s) for s in dict.fromkeys(own)],
                       "telling": [[" ".join(s) for s in group] for group in sorted(telling)]})
     return found
@@ -191,8 +196,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns one row per document and licence: ``id_col``, ``license``, ``held`` (the
     best share of a notice's shingles found together) and ``at_word`` (where the
     window with it starts, from 0). Null and empty texts have none; rows that share
-    an id are reported as one. A template needs five words at least. Other columns
-    are ignored.
+    an id are reported as one. Other columns are ignored.
     """
     notices, anchors = known_notices(templates), anchors_of(templates)
     kind = "array<struct<nth_notice:int,license:string,length:int,own:array<string>,telling:array<array<string>>>>"
@@ -218,7 +222,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                w["length"].alias("length"), w["at_word"].alias("at_word"),
                F.slice("words", w["at_word"] + 1, 2 * w["length"]).alias("words"))))
            .select("row", "id", F.explode("windows").alias("window"))
-           .select("row", "id", "window.length", "window.at_word", shingles_of(F.col("window.words")).alias("shingles"))
+           .select("row", "id", "window.length", "window.at_word",
+                   shingles_of(F.col("window.words"), F.least("window.length", F.lit(SHINGLE_WORDS))).alias("shingles"))
            .where(F.size("shingles") > 0))
     hashed = _minimum_hashes(cut, "shingles", counts[F.col("length")])
     n_held = F.size(F.array_intersect("shingles", "own"))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from cardwatch.llm.storage import stored
 from cardwatch.operators.joins import small_side
 
-#: Ranks are cut into so many bins per source; only the bin with the cut is sorted.
-BINS = 4096
+#: Ranks are cut into at least so many bins per source, and more for larger tables; only the bin with the cut is sorted.
+BINS, BIN_ROWS = 4096, 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -65,20 +65,31 @@ def _rank(key: Column, weight: Column, seed: int) -> Column:
     return draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance * weight)
 
 
+def _draw_key(id_col: Column, text: Column) -> Column:
+    """What a row's draw depends on: its id and text, or its place in the table if it has no id."""
+    return F.xxhash64(id_col, text, F.when(id_col.isNull(), F.monotonically_increasing_id()))
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, weight_col: str | None) -> DataFrame:
+    return stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                              _weight(docs, weight_col).alias("weight"), _draw_key(F.col(id_col), F.col(text_col)).alias("key")))
+
+
 def mixing_plan(sized: DataFrame, weights: list[float], share: float, most: float, seed: int) -> DataFrame:
     """What each source contributes: whole copies, and the rank up to which one more copy is taken.
 
-    ``sized`` has ``id``, ``source``, ``size`` and ``weight``. Ranks are summed up by bins, and
+    ``sized`` has ``key``, ``source``, ``size`` and ``weight``. Ranks are summed up by bins, and
     only the bin in which a source reaches its target is put in exact order, so a
     source with a third of all rows is never sorted as a whole.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    bins = max(BINS, sized.count() // BIN_ROWS)
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = stored(source_targets(sizes, weights, share, most)
                   .withColumn("copies", F.floor(ratio)).withColumn("chance", ratio - F.col("copies"))
                   .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")))
     ranked = (sized.join(small_side(plan), sized["source"].eqNullSafe(plan["source"])).drop(sized["source"])
-              .withColumn("rank", _rank(F.col("id"), F.col("weight"), seed)).withColumn("bin", F.floor(F.col("rank") * BINS)))
+              .withColumn("rank", _rank(F.col("key"), F.col("weight"), seed)).withColumn("bin", F.floor(F.col("rank") * bins)))
     running = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
     cuts = (ranked.groupBy("source", "rest", "bin").agg(F.sum("size").alias("words"))
             .withColumn("before", running - F.col("words"))
@@ -90,7 +101,7 @@ def mixing_plan(sized: DataFrame, weights: list[float], share: float, most: floa
             .withColumn("taken", before + F.col("size") / 2 <= F.col("rest"))
             .groupBy("source").agg(F.min(ranked["bin"]).alias("bin"), F.max(F.when(F.col("taken"), F.col("rank"))).alias("rank")))
     upto = edge.select(F.col("source").alias("edge_source"),
-                       F.coalesce("rank", F.col("bin") / BINS - F.lit(1e-15)).alias("last_rank"))
+                       F.coalesce("rank", F.col("bin") / bins - F.lit(1e-15)).alias("last_rank"))
     return (plan.join(upto, plan["source"].eqNullSafe(upto["edge_source"]), "left")
             .select("source", "source_size", "target", "copies", "chance", F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank")))
 
@@ -102,15 +113,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` (both of the
     document's source) and ``repeats``. A source's taken words differ from its
-    target by about half a document at most. Draws depend on ids alone, so reruns
-    agree; rows that share an id share a draw. ``weight_col`` makes documents of a
+    target by about half a document at most. Draws depend on ids and texts, so reruns
+    agree, and only rows that repeat both share a draw; rows without an id draw by
+    their place in the table. ``weight_col`` makes documents of a
     source more or less likely (null counts as 1). Other columns are ignored.
     """
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size"), _weight(docs, weight_col).alias("weight")))
+    sized = _sized(docs, id_col, text_col, source_col, weight_col)
     plan = small_side(stored(mixing_plan(sized, list(weights), share, most, seed)))
     return (sized.join(plan, sized["source"].eqNullSafe(plan["source"]))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", _repeats(F.col("id"), F.col("weight"), seed).alias("repeats")))
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", _repeats(F.col("key"), F.col("weight"), seed).alias("repeats")))
 
 
 def _repeats(key: Column, weight: Column, seed: int) -> Column:
@@ -121,12 +132,11 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2,
                     seed: int = 17, weight_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` as often as :func:`mix_sources` takes them, without a shuffle of their texts."""
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size"), _weight(docs, weight_col).alias("weight")))
+    sized = _sized(docs, id_col, text_col, source_col, weight_col)
     plan = stored(mixing_plan(sized, list(weights), share, most, seed))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[source_col].alias("row_source"),
-                       _weight(docs, weight_col).alias("row_weight"))
+                       _weight(docs, weight_col).alias("row_weight"), _draw_key(docs[id_col], docs[text_col]).alias("row_key"))
     plan = small_side(plan)
-    times = F.array_repeat(F.lit(0), _repeats(F.col(f"row.{id_col}"), F.col("row_weight"), seed).cast("int"))
+    times = F.array_repeat(F.lit(0), _repeats(F.col("row_key"), F.col("row_weight"), seed).cast("int"))
     return (rows.join(plan, F.col("row_source").eqNullSafe(plan["source"]))
             .withColumn("copy", F.explode(times)).select("row.*"))

@@ -3,8 +3,9 @@
 Each tree halves the space again and again, by hyperplanes between two random
 vectors. The trees are grown on a bounded sample, then every vector is put into
 one leaf of each tree. A query walks all trees through one priority queue, which
-always opens the branch that lies closest to the query, until enough leaves are
-open and hold enough vectors; empty leaves don't count. The vectors in those leaves are ranked by their exact cosine.
+always opens the branch that lies closest to the query, until the open leaves hold
+enough vectors, a share of the table that falls as it grows. Those vectors are ranked
+by their exact cosine.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 from cardwatch.llm.storage import stored
 
 TREES = 12
-DEPTH = 7
+#: Trees are as deep as it takes for a leaf to hold this many vectors, or this many of the sample.
+LEAF_VECTORS, LEAF_SAMPLE = 200, 10
 #: Vectors that the trees are grown on (those with the lowest hash of their id).
 SAMPLE = 20_000
-#: Leaves with vectors that a query opens at least, of the TREES * 2**DEPTH in the forest.
-OPENED = 200
-#: Distinct vectors that these leaves hold at least, for each neighbour wanted; if there are fewer, all are compared.
+#: A query is compared with a share of all vectors that falls as they grow in number: SHARE * n ** GROWTH of n.
+SHARE, GROWTH = 6, 0.8
+#: Distinct vectors that a query is compared with at least, for each neighbour wanted; if there are fewer, with all.
 COMPARED = 10
 #: Vectors of one leaf that a task compares with the leaf's queries.
 BLOCK_ROWS = 20_000
@@ -32,25 +34,26 @@ BLOCK_ROWS = 20_000
 
 @dataclass
 class Forest:
-    """Per tree, the ``2**DEPTH - 1`` hyperplanes in heap order."""
+    """Per tree, the ``2**depth - 1`` hyperplanes in heap order."""
 
     normals: np.ndarray
     offsets: np.ndarray
+    depth: int
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf (0 to ``2**DEPTH - 1``) of each vector in each tree."""
+        """The leaf (0 to ``2**depth - 1``) of each vector in each tree."""
         found = np.empty((len(vectors), len(self.normals)), dtype=np.int32)
         for tree, (normals, offsets) in enumerate(zip(self.normals, self.offsets)):
             sides = vectors @ normals.T > offsets
             node = np.zeros(len(vectors), dtype=np.int64)
-            for _ in range(DEPTH):
+            for _ in range(self.depth):
                 node = 2 * node + 1 + sides[np.arange(len(vectors)), node]
             found[:, tree] = node - len(offsets)
         return found
 
-    def opened(self, vector: np.ndarray, held: list[list[int]], least: int) -> list[tuple[int, int]]:
-        """The (tree, leaf) pairs closest to a query, over all trees: ``OPENED`` that hold vectors, and
-        more until those of one tree, which share none, hold ``least``.
+    def opened(self, vector: np.ndarray, held: list[list[int]], wanted: int, least: int) -> list[tuple[int, int]]:
+        """The (tree, leaf) pairs closest to a query, over all trees: until they hold ``wanted`` vectors,
+        and those of one tree, which share none, hold ``least``.
 
         ``held`` has the number of vectors in each leaf of each tree.
         """
@@ -58,7 +61,7 @@ class Forest:
         inner = margins.shape[1]
         queue, found = [(0.0, tree, 0) for tree in range(len(margins))], []
         distinct = [0] * len(margins)
-        while queue and (len(found) < OPENED or max(distinct) < least):
+        while queue and (sum(distinct) < wanted or max(distinct) < least):
             far, tree, node = heappop(queue)
             if node >= inner:
                 if held[tree][node - inner]:
@@ -76,10 +79,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def grow_forest(sample: np.ndarray, seed: int = 7) -> Forest:
-    """Grow trees on unit vectors; each hyperplane leaves half of a node's vectors on either side."""
+def grow_forest(sample: np.ndarray, count: int, seed: int = 7) -> Forest:
+    """Grow trees for ``count`` unit vectors on a sample of them; each hyperplane leaves half of a
+    node's vectors on either side."""
     random = np.random.default_rng(seed)
-    inner = (1 << DEPTH) - 1
+    depth = max(1, int(np.log2(max(min(count / LEAF_VECTORS, len(sample) / LEAF_SAMPLE), 1)) + 0.5))
+    inner = (1 << depth) - 1
     normals, offsets = np.zeros((TREES, inner, sample.shape[1])), np.zeros((TREES, inner))
     for tree in range(TREES):
         held = {0: np.arange(len(sample))}
@@ -93,7 +98,7 @@ def grow_forest(sample: np.ndarray, seed: int = 7) -> Forest:
             along = sample[own] @ normals[tree, node]
             offsets[tree, node] = np.median(along) if len(own) else 0
             held[2 * node + 1], held[2 * node + 2] = own[along <= offsets[tree, node]], own[along > offsets[tree, node]]
-    return Forest(normals, offsets)
+    return Forest(normals, offsets, depth)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -120,12 +125,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     asked = stored(usable.where("asked").select("vector", "id").join(nodes.select("vector", "node"), "vector").select("node", "id"))
 
     sample = np.array([r["vector"] for r in nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toLocalIterator()])
-    forest = vectors.sparkSession.sparkContext.broadcast(grow_forest(_unit(sample)))
-    placed = stored(_in_leaves(nodes.select("node", "vector"), forest))
-    held = [[0] * (1 << DEPTH) for _ in range(TREES)]
-    for leaf, count in placed.groupBy("leaf").count().collect():
-        held[leaf >> DEPTH][leaf & ((1 << DEPTH) - 1)] = count
-    queries = _in_leaves(nodes.join(asked.select("node").distinct(), "node").select("node", "vector"), forest, held, COMPARED * (k + 1))
+    count = nodes.count()
+    forest = vectors.sparkSession.sparkContext.broadcast(grow_forest(_unit(sample), count))
+    placed, leaves = stored(_in_leaves(nodes.select("node", "vector"), forest)), 1 << forest.value.depth
+    held = [[0] * leaves for _ in range(TREES)]
+    for leaf, size in placed.groupBy("leaf").count().collect():
+        held[leaf // leaves][leaf % leaves] = size
+    budget = (int(SHARE * count ** GROWTH), COMPARED * (k + 1))
+    queries = _in_leaves(nodes.join(asked.select("node").distinct(), "node").select("node", "vector"), forest, held, budget)
 
     blocks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     rows = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).drop("blocks")
@@ -157,16 +164,17 @@ def _matrix(column) -> np.ndarray:
     return chunks.flatten().to_numpy(zero_copy_only=False).reshape(len(chunks), -1)
 
 
-def _in_leaves(nodes: DataFrame, forest, held: list[list[int]] | None = None, least: int = 0) -> DataFrame:
+def _in_leaves(nodes: DataFrame, forest, held: list[list[int]] | None = None, budget: tuple[int, int] = (0, 0)) -> DataFrame:
     """Rows of ``nodes`` once per leaf: the leaves they lie in, or with ``held`` the leaves to search for them."""
     def rows(batches):
+        depth = forest.value.depth
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
                 units = _unit(_matrix(part.column(1)))
                 if held is None:
-                    leaves = list(forest.value.leaves(units) + (np.arange(TREES) << DEPTH))
+                    leaves = list(forest.value.leaves(units) + (np.arange(TREES) << depth))
                 else:
-                    leaves = [[tree << DEPTH | leaf for tree, leaf in forest.value.opened(u, held, least)] for u in units]
+                    leaves = [[tree << depth | leaf for tree, leaf in forest.value.opened(u, held, *budget)] for u in units]
                 take = pa.array(np.repeat(np.arange(len(part)), [len(own) for own in leaves]))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(np.concatenate(leaves).astype(np.int32))],
                                                  ["node", "vector", "leaf"])

@@ -58,8 +58,13 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words taken from each document for a mix of one and a half times the corpus."""
-    mix = mix_sources(_table(spark, data_dir, "documents"))
+    """Words taken from each document for a mix of one and a half times the corpus.
+
+    Within a source, the odds of a document grow with the square root of its length,
+    as longer texts hold more connected thought.
+    """
+    docs = _table(spark, data_dir, "documents")
+    mix = mix_sources(docs.withColumn("worth", F.sqrt(1.0 + F.length("text"))), weight_col="worth")
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
 
 

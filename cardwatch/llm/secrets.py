@@ -39,6 +39,16 @@ _SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("star
 _ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
+def _code_points(data: np.ndarray, places: list[int]) -> dict[int, int]:
+    """How many code points lie before each of some places in UTF-8 text, from one pass over it."""
+    total, before, found = 0, 0, {}
+    for place in sorted(set(places)):
+        # bytes that continue a character are no code points of their own
+        total += int(np.count_nonzero((data[before:place] & 0xC0) != 0x80))
+        before, found[place] = place, total
+    return found
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """The secrets in every whole text.
@@ -54,16 +64,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             spans = [[] for _ in range(len(batch))]
             for first, stop, data, offsets in text_pieces(batch.column(1)):
-                last = {}
+                content, last, matches = data.tobytes(), {}, []
                 for text, rule, end in scan(automaton.value, data, offsets):
-                    content = data[offsets[text]:offsets[text + 1]].tobytes()
-                    start = match_start(automaton.value, rule, content, end, last.get((text, rule), 0))
-                    last[text, rule] = end
-                    found = exact[rule].fullmatch(content, start, end)
+                    begin = int(offsets[text])
+                    start = match_start(automaton.value, rule, content, begin + end, last.get((text, rule), begin))
+                    last[text, rule] = begin + end
+                    found = exact[rule].fullmatch(content, start, begin + end)
                     if found and len(found[rules[rule].group]) >= rules[rule].least:
-                        # bytes that continue a character are no code points of their own
-                        before = len(content[:start].decode())
-                        spans[first + text].append((before, rule, before + len(content[start:end].decode())))
+                        matches.append((text, begin, start, rule, begin + end))
+                points = _code_points(data, [place for _, *own in matches for place in (own[0], own[1], own[3])])
+                for text, begin, start, rule, end in matches:
+                    spans[first + text].append((points[start] - points[begin], rule, points[end] - points[begin]))
             values = [[{"kind": rules[r].kind, "start": a, "end": b} for a, r, b in sorted(own)] for own in spans]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.list_(_ARROW_SPAN))], [id_col, "spans"])
 
