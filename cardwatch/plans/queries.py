@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.config import new_run_folder, work_folder
-from cardwatch.operators import analytics, cleaning, drift, evaluation, filters, investigation, places, quality, revisions, risk, summaries
+from cardwatch.operators import (analytics, cleaning, drift, evaluation, filters, intervals, investigation, places, quality,
+                                 references, revisions, risk, summaries, surroundings)
 from cardwatch.operators import model as fraud_model
 from cardwatch.operators.master import with_calendar
 from cardwatch.plans import inputs, jobs
@@ -378,6 +379,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _pairs(spark, data_dir))
 
 
+def auc_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Areas under each model's ROC and precision-recall curves, with 95% intervals."""
+    return intervals.area_intervals(_pairs(spark, data_dir), seed)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Every dashboard panel for one filter setting, in long form."""
     return _dashboard_refresh(spark, data_dir, **params)
@@ -430,8 +436,22 @@ def rolling_year(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return summaries.rolling_selections(spark.read.parquet(folder))
 
 
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reference between the clean tables that leads nowhere."""
+    tables = inputs.clean_tables(spark, data_dir)
+    tables["catalogue"] = tables.pop("mcc")
+    tables |= {name: inputs.raw(spark, data_dir, table)
+               for name, table in (("scores", "fraud_scores"), ("models", "fraud_models"), ("merchants", "merchants"))}
+    return references.broken_references(tables)
+
+
 # ------------------------------------------------------------------ geography
 
+def nearby_fraud(spark: SparkSession, data_dir: str, radius_km: float = 50) -> DataFrame:
+    """Fraud rate in the surroundings of every merchant."""
+    return surroundings.nearby_fraud(inputs.lean_master(spark, data_dir), inputs.raw(spark, data_dir, "merchants"), radius_km)
+
+
 def impossible_travel(spark: SparkSession, data_dir: str, max_speed_kmh: float = 900) -> DataFrame:
     """Payments too far from the card's previous one for the time between them."""
     return places.impossible_travel(inputs.transactions(spark, data_dir), inputs.raw(spark, data_dir, "merchants"),

@@ -178,4 +178,9 @@ scored_pairs AS (
 features AS (
   SELECT year, month, (SELECT min(year) FROM master) AS first_year, unnest(['use_chip', 'merchant_state', 'mcc_group', 'card_type', 'amount']) AS feature,
     unnest([use_chip, merchant_state, mcc_group, card_type, CAST(least(floor(least(amount, 2000) * 60 / 2000) + 1, 60) AS INTEGER)::VARCHAR]) AS value
-  FROM master)
+  FROM master),
+placed AS (
+  SELECT merchant_id, latitude, longitude, count(*) AS n_txn, count(*) FILTER (WHERE is_fraud) AS n_fraud
+  FROM master JOIN merchants USING (merchant_id)
+  WHERE use_chip IS DISTINCT FROM 'Online Transaction' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY ALL)
