@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 from cardwatch.llm.storage import stored
 
 TREES = 12
-#: Trees are as deep as it takes for a leaf to hold this many vectors, or this many of the sample.
-LEAF_VECTORS, LEAF_SAMPLE = 200, 10
+#: Vectors of the sample that a leaf holds at least.
+LEAF_SAMPLE = 10
 #: Vectors that the trees are grown on (those with the lowest hash of their id).
 SAMPLE = 20_000
 #: A query is compared with a share of all vectors that falls as they grow in number: SHARE * n ** GROWTH of n.
 SHARE, GROWTH = 6, 0.8
+#: Trees are as deep as it takes for about so many leaves to hold them, whatever the table's size.
+OPENED = 200
 #: Distinct vectors that a query is compared with at least, for each neighbour wanted; if there are fewer, with all.
 COMPARED = 10
 #: Vectors of one leaf that a task compares with the leaf's queries.
@@ -79,11 +81,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def vectors_compared(count: int) -> int:
+    """How many of ``count`` vectors a query is compared with; those in leaves of several trees count for each."""
+    return int(SHARE * count ** GROWTH) + 1
+
+
 def grow_forest(sample: np.ndarray, count: int, seed: int = 7) -> Forest:
     """Grow trees for ``count`` unit vectors on a sample of them; each hyperplane leaves half of a
     node's vectors on either side."""
     random = np.random.default_rng(seed)
-    depth = max(1, int(np.log2(max(min(count / LEAF_VECTORS, len(sample) / LEAF_SAMPLE), 1)) + 0.5))
+    depth = max(1, int(np.log2(max(min(OPENED * count / vectors_compared(count), len(sample) / LEAF_SAMPLE), 1)) + 0.5))
     inner = (1 << depth) - 1
     normals, offsets = np.zeros((TREES, inner, sample.shape[1])), np.zeros((TREES, inner))
     for tree in range(TREES):
@@ -131,7 +138,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     held = [[0] * leaves for _ in range(TREES)]
     for leaf, size in placed.groupBy("leaf").count().collect():
         held[leaf // leaves][leaf % leaves] = size
-    budget = (int(SHARE * count ** GROWTH), COMPARED * (k + 1))
+    budget = (vectors_compared(count), COMPARED * (k + 1))
     queries = _in_leaves(nodes.join(asked.select("node").distinct(), "node").select("node", "vector"), forest, held, budget)
 
     blocks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
