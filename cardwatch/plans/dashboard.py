@@ -1,9 +1,9 @@
 """Every dashboard panel for one filter setting, as one plan.
 
 The panels share the filtered master. Each panel reads other columns, so the
-branches of one union would not share their scans; instead the filtered master
-is projected to the columns the panels read and persisted (memory, spilling to
-disk; lost blocks are rebuilt from lineage), and every panel aggregates that.
+branches of one union would not share their scans; instead the filtered master is
+projected to the columns the panels read and stored once, as are the model scores of
+its transactions, and every panel aggregates these.
 The result is in long form - ``panel, key, metric, value`` - which any chart
 layer can pivot.
 """
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cardwatch.functions import safe_ratio
 from cardwatch.operators import analytics, evaluation, filters
+from cardwatch.operators.reuse import computed_once
 from cardwatch.plans import inputs
 
 
@@ -30,10 +31,29 @@ def to_long(df: DataFrame, panel: str, keys: list[str]) -> DataFrame:
     return df.select(F.lit(panel).alias("panel"), key.alias("key"), F.inline(pairs))
 
 
+def curve_points(pairs: DataFrame) -> DataFrame:
+    """Each model's ROC and precision-recall curves at a hundred thresholds, enough to draw them."""
+    sweep = evaluation.threshold_sweep(pairs)
+    return sweep.select("model_id", "threshold", safe_ratio("fp", F.col("fp") + F.col("tn")).alias("fpr"),
+                        safe_ratio("tp", F.col("tp") + F.col("fn")).alias("tpr"), "precision", "recall")
+
+
+def filter_controls(m: DataFrame) -> DataFrame:
+    """What the filters offer: first and last day (as days since 1970) and the largest minimum amount."""
+    days = analytics.date_bounds(m)
+    return days.select(*[F.unix_date(F.to_date(c)).alias(c) for c in days.columns]).crossJoin(analytics.amount_quantile(m, 0.99))
+
+
 def dashboard_panels(m: DataFrame, cards: DataFrame, users: DataFrame, pairs: DataFrame,
                      threshold: float = 0.5) -> DataFrame:
     """All panels over an already filtered master (cards and users ignore filters)."""
+    choices = filters.filter_choices(m)
     panels = [
+        to_long(filter_controls(m), "filter_controls", []),
+        to_long(choices.withColumn("offered", F.lit(1)), "filter_choices", choices.columns),
+        to_long(analytics.solvency_sample(users), "solvency_sample", ["id"]),
+        to_long(curve_points(pairs), "curves", ["model_id", "threshold"]),
+        to_long(evaluation.areas(evaluation.score_counts(pairs)), "curve_areas", ["model_id"]),
         to_long(analytics.selection_counts(m), "selection_counts", []),
         to_long(analytics.fraud_kpis(m), "fraud_kpis", []),
         to_long(analytics.monthly_trend(m), "monthly_trend", ["month", "is_fraud"]),
@@ -73,8 +93,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, start=None, end=None,
     scores of the filtered transactions."""
     m = filters.apply_filters(inputs.master(spark, data_dir), start, end, card_type,
                               mcc_group, min_amount)
-    m = m.select(*PANEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    cards = inputs.cards(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    users = inputs.users(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = evaluation.scored_pairs(inputs.raw(spark, data_dir, "fraud_scores"), m)
+    m = computed_once(m.select(*PANEL_COLUMNS))
+    cards = computed_once(inputs.cards(spark, data_dir))
+    users = computed_once(inputs.users(spark, data_dir))
+    pairs = computed_once(evaluation.scored_pairs(inputs.raw(spark, data_dir, "fraud_scores"), m))
     return dashboard_panels(m, cards, users, pairs, threshold)

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.config import new_run_folder, work_folder
-from cardwatch.operators import (analytics, cleaning, drift, evaluation, filters, intervals, investigation, places, quality,
-                                 references, revisions, risk, summaries, surroundings)
+from cardwatch.operators import (analytics, calibration, cleaning, drift, evaluation, filters, intervals, investigation, patterns, places,
+                                 quality, references, revisions, risk, summaries, surroundings)
 from cardwatch.operators import model as fraud_model
 from cardwatch.operators.master import with_calendar
 from cardwatch.plans import inputs, jobs
@@ -379,6 +379,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _pairs(spark, data_dir))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores as fraud probabilities, learnt from labelled transactions."""
+    known = inputs.lean_master(spark, data_dir).where("is_labeled")
+    return calibration.calibrated_scores(evaluation.scored_pairs(inputs.raw(spark, data_dir, "fraud_scores"), known))
+
+
 def auc_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Areas under each model's ROC and precision-recall curves, with 95% intervals."""
     return intervals.area_intervals(_pairs(spark, data_dir), seed)
@@ -436,6 +442,11 @@ def rolling_year(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return summaries.rolling_selections(spark.read.parquet(folder))
 
 
+def fraud_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Combinations of channel, place, category, card and error that mark fraud."""
+    return patterns.fraud_patterns(inputs.master(spark, data_dir), inputs.cards(spark, data_dir), min_share)
+
+
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reference between the clean tables that leads nowhere."""
     tables = inputs.clean_tables(spark, data_dir)

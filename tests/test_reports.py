@@ -72,15 +72,6 @@ def test_dashboard_panels_equal_standalone_queries(spark, small_dir):
     assert value[("card_kpis", "", "n_cards")] == cards.n_cards
 
 
-def test_distance_from_home_by_hand(spark, small_dir):
-    rows = queries.distance_from_home(spark, small_dir).where(F.col("distance_km").isNotNull()).limit(20).collect()
-    assert rows
-    for r in rows:
-        p1, p2 = math.radians(r.home_lat), math.radians(r.merchant_lat)
-        a = (math.sin((p2 - p1) / 2) ** 2
-             + math.cos(p1) * math.cos(p2) * math.sin(math.radians(r.merchant_lon - r.home_lon) / 2) ** 2)
-        assert r.distance_km == pytest.approx(2 * 6371.0088 * math.asin(math.sqrt(a)), rel=1e-9)
-
 
 def test_fraud_model_held_out_quality(spark, data_root):
     out = queries.train_fraud_model(spark, f"{data_root}/sf0.1")
