@@ -16,9 +16,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     the smaller ones; the passes end when every component is a star around its
     smallest node, after about log(size) passes.
 
-    Links are stored between passes, and so is each node's smallest neighbour: both
-    sides of a join then come from plain shuffles, where adaptive execution can
-    split a node that very many links share.
+    Links are stored between passes. A node that very many links share is brought
+    down to its smallest neighbour before the shuffle.
     """
     tree = computed_once(links.select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent"),
                                       (F.col(a) != F.col(b)).alias("apart"))
@@ -29,7 +28,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         if size == before or not size[0]:
             break
         before = size
-        tree = computed_once(_hang_smaller(computed_once(_hang_larger(tree))))
+        tree = computed_once(_hang_smaller(_hang_larger(tree)))
     nodes = tree.select(F.col("child").alias("node"), F.col("parent").alias("component"))
     roots = tree.select("parent").distinct().select(F.col("parent").alias("node"), F.col("parent").alias("component"))
     return nodes.unionByName(roots)
@@ -39,13 +38,13 @@ def _hang_larger(tree: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour or itself."""
     smaller = tree.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("least"))
     # a node without a smaller neighbour is the smallest itself, and its links stay
-    moved = tree.join(computed_once(smaller), F.col("parent") == F.col("node"), "left")
+    moved = tree.join(smaller, F.col("parent") == F.col("node"), "left")
     return moved.select("child", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _hang_smaller(tree: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    least = computed_once(tree.groupBy("child").agg(F.min("parent").alias("least")))
+    least = tree.groupBy("child").agg(F.min("parent").alias("least"))
     moved = tree.join(least, "child").select(F.col("parent").alias("child"), F.col("least").alias("parent"))
     return (moved.unionByName(least.select("child", F.col("least").alias("parent")))
             .where("child <> parent").distinct())
