@@ -4,9 +4,9 @@ from cardwatch.sources.tables import read_table, table_exists, read_tables
 from cardwatch.sources.labels import read_label_entries, LABEL_ENTRY_COLUMNS
 from cardwatch.sources.formats import write_table, load_table, FORMATS
 from cardwatch.sources.raw_files import (
-    NULL_TOKENS, load_mcc, read_csv_raw, read_json_pairs, read_label_documents, with_file_position,
+    NULL_TOKENS, load_mcc, read_csv_in_order, read_csv_raw, read_json_pairs, read_label_documents,
 )
 
 __all__ = ["read_table", "table_exists", "read_tables", "read_label_entries",
            "LABEL_ENTRY_COLUMNS", "write_table", "load_table", "FORMATS", "read_csv_raw",
-           "read_json_pairs", "load_mcc", "NULL_TOKENS", "read_label_documents", "with_file_position"]
+           "read_json_pairs", "load_mcc", "NULL_TOKENS", "read_label_documents", "read_csv_in_order"]
