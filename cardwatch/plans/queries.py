@@ -140,6 +140,12 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.master(spark, data_dir)
 
 
+def bucketed_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master over transactions and labels stored in buckets, for jobs that read it again and again."""
+    tables = inputs.clean_tables(spark, data_dir)
+    return jobs.bucketed_master(tables["transactions"], tables["labels"], tables["mcc"], tables["cards"])
+
+
 def apply_filters(spark: SparkSession, data_dir: str, start=None, end=None, card_type=ALL,
                   mcc_group=ALL, min_amount=0) -> DataFrame:
     """Master rows passing the dashboard filters: date range (whole end day), card type, sector, minimum amount."""
