@@ -8,6 +8,8 @@ holds a third of all rows never arrives whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 
@@ -35,13 +37,17 @@ def mark_first(df: DataFrame, keys, order, flag: str = "is_first", among=None) -
     """Every row of ``df`` plus boolean ``flag``: whether it is the first of its key
     (of the key's rows that meet the condition ``among``, if given).
 
-    Only the key and order columns are aggregated; the flag is joined back on the
-    order columns, which identify a row, so the join has no hot key either.
+    Most keys have a single row, which is the first without a look at others. Only the
+    keys that repeat are joined back: few enough, as a rule, for adaptive execution to
+    broadcast them, so that whole rows aren't shuffled. If they aren't, it splits the
+    rows of a hot key over several tasks.
     """
     keys, order = _as_list(keys), _as_list(order)
-    candidates = df if among is None else df.where(among)
-    firsts = (candidates.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_o"))
-              .select("_o.*").withColumn(flag, F.lit(True)))
-    marked = df.join(firsts, on=order, how="left")
-    return marked.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))) \
-        .select(*df.columns, flag)
+    candidate = F.lit(True) if among is None else F.coalesce(among, F.lit(False))
+    key_names = [f"_key{i}" for i in range(len(keys))]
+    repeated = (df.where(candidate).groupBy(*[F.col(k).alias(n) for k, n in zip(keys, key_names)])
+                .agg(F.min(F.struct(*order)).alias("_lowest"), F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1).drop("_rows"))
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, key_names)])
+    is_lowest = F.col("_lowest").isNull() | (F.struct(*order) == F.col("_lowest"))
+    return df.join(repeated, same_key, "left").select(*df.columns, (candidate & is_lowest).alias(flag))
