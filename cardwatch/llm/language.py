@@ -21,7 +21,7 @@ from cardwatch.llm.word_hashes import mix, text_pieces
 from cardwatch.operators.joins import small_side
 
 UNKNOWN = "und"
-#: Training texts per language (those with the lowest hash of their id).
+#: Training texts per language (those with the lowest hash).
 TRAINING_TEXTS = 2000
 #: A triple is stored if it makes up at least this share of a language's triples, so a filter holds 3,333 at most and a
 #: few texts with a wrong label don't add another language's triples.
@@ -66,15 +66,18 @@ def _slot(hashes: np.ndarray, nth: int) -> np.ndarray:
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
-    """Fit filters on up to ``TRAINING_TEXTS`` texts of each non-null value of ``lang_col``."""
-    known = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    # few of a frequent language's texts have a hash low enough to be among the chosen; only those are ranked
-    place = (F.shiftrightunsigned(F.xxhash64("id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    """Fit filters on up to ``TRAINING_TEXTS`` rows for each non-null value of ``lang_col``.
+
+    Each row teaches its own language with its own text, whether its id is null or
+    repeated. Null and empty texts teach nothing.
+    """
+    known = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    # few of a frequent language's rows have a hash low enough to be among the chosen; only those are ranked
     upto = known.groupBy("lang").agg((F.lit(4.0 * TRAINING_TEXTS) / F.count("*")).alias("upto"))
-    known = known.withColumn("place", place).join(small_side(upto), "lang").where(F.col("place") < F.col("upto")).select("id", "lang", "place")
-    order = Window.partitionBy("lang").orderBy("place", "id")
-    chosen = small_side(known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= TRAINING_TEXTS).drop("nth", "place"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("lang", "text")
+    place = (F.shiftrightunsigned(F.xxhash64("id", "text"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    low = known.withColumn("place", place).join(small_side(upto), "lang").where(F.col("place") < F.col("upto"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    texts = low.withColumn("nth", nth).where(F.col("nth") <= TRAINING_TEXTS).select("lang", "text").repartition("text")
 
     def counts(batches):
         for batch in batches:
