@@ -68,16 +68,18 @@ def leading_components(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
             break
         low, high = _halved(above, nth, low, high)
 
+    certified = lambda found, numbers: (above(found - 4 * slack) >= numbers) & (above(found + 4 * slack) < numbers)
     random = np.random.default_rng(5)
     for k in range(wanted):
         own = slice(k, k + 1)
         while True:
             value, vector = _rayleigh(matrix, (low[k] + high[k]) / 2, vectors[:, :k], random, slack)
-            if low[k] - slack <= value <= high[k] + slack:
+            # the iteration may have ended at a neighbour, even one at the edge of the interval
+            if certified(np.array([value]), nth[own])[0] or high[k] - low[k] <= slack:
                 break
             low[own], high[own] = _halved(above, nth[own], low[own], high[own])
         values[k], vectors[:, k] = value, vector
-    if np.any(above(values - 4 * slack) < nth) or np.any(above(values + 4 * slack) >= nth):
+    if not np.all(certified(values, nth)):
         raise ArithmeticError("eigenvalues don't match their counts")
     return values, vectors
 
