@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.operators.risk import severity
-from cardwatch.streaming.state import keep_state_on_disk, latest_rows, write_batch
+from cardwatch.streaming.state import keep_state_on_disk, latest_rows, run_available, write_batch
 
 
 def alert_updates(scores_stream: DataFrame, master_static: DataFrame, model_id: int,
@@ -45,9 +45,5 @@ def run_alert_stream(spark: SparkSession, landing_dir: str, master_static: DataF
             severity(F.col("fraud_score")).alias("severity"))
         write_batch(rows, alert_dir, batch_id)
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_available(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return latest_rows(spark, alert_dir, "transaction_id")
