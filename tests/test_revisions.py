@@ -27,6 +27,15 @@ def test_figures_follow_each_delivery(spark, files):
                    **{(day, "c"): (1, 0, 0, 0) for day in range(1, 5)}}
 
 
+def test_labels_are_not_broadcast(spark, files, capsys):
+    # a few documents can hold more labels than fit one machine
+    txn = spark.createDataFrame([(1, "a", 10)], "id bigint, month string, amount int")
+    revisions.label_changes(files).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    revisions.fraud_revisions(txn, files).explain()
+    assert "SortMergeJoin [transaction_id" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("day", [0, 1, 2, 4])
 def test_changes_lead_to_the_labels_known(spark, files, day):
     time = dt.datetime(2023, 12, 31) + dt.timedelta(days=day)
