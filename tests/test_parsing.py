@@ -8,6 +8,7 @@ from cardwatch.functions import (
     parse_trimmed_yes_no, parse_label_value, parse_id_text, mcc_group, equal_width_bin,
     clip_upper, safe_ratio,
 )
+from cardwatch.functions.parsing import has_rewritten_numbers
 
 
 def _apply(spark, values, fn, kind="string"):
@@ -83,3 +84,9 @@ def test_clip_keeps_null_and_ratio_guards_zero(spark):
                                "d double, i double")
     got = [r[0] for r in df.select(clip_upper(safe_ratio("d", "i"), 5.0)).collect()]
     assert got == [0.5, 5.0, None, None]
+
+
+def test_only_numbers_outside_quotes_are_rewritten(spark):
+    # ids made up for the test
+    quoted, plain = '[{"id": "7.10", "v": 3}, {"id": "1e2"}]', ['{"id":7.10}', "[ -1e2]", '{"id": 7,\n "v": 0.5}', "[1,\t2.0]"]
+    assert _apply(spark, [quoted, *plain], has_rewritten_numbers) == [False, True, True, True, True]
